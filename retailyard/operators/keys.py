@@ -21,24 +21,30 @@ DEFAULT_BUCKETS = 4096
 
 
 def assign_keys(df: DataFrame, key: str, order_by: Sequence[str], start: int = 0,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int = DEFAULT_BUCKETS, leading: str | None = None) -> DataFrame:
     """Number rows ``start + 1 .. start + n`` into column ``key``.
 
     ``order_by`` must be unique per row (a uid, or branch and local id); the
     numbering is then the same on every run over the same rows.  Existing keys
-    are never touched: pass the current maximum as ``start``.
+    are never touched: pass the current maximum as ``start``.  With
+    ``leading`` (a column with few distinct values, such as a run number),
+    all rows of a smaller leading value get smaller keys, as if each value
+    had been loaded in its own run.
     """
     order_by = list(order_by)
+    lead = [leading] if leading else []
     bucket = F.pmod(F.xxhash64(*order_by), F.lit(buckets)).cast("int")
     tagged = df.withColumn("_bucket", bucket)
-    # At most `buckets` rows: a proven bound, so broadcasting it is safe.
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    parts = [*lead, "_bucket"]
+    # At most `buckets` rows per leading value: a proven bound, so
+    # broadcasting the offsets is safe.
+    sizes = tagged.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(
+        F.coalesce(F.sum("_n").over(Window.orderBy(*parts).rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_by))
-    return (tagged.join(F.broadcast(offsets), "_bucket")
+    rank = F.row_number().over(Window.partitionBy(*parts).orderBy(*order_by))
+    return (tagged.join(F.broadcast(offsets), parts)
             .withColumn(key, (F.lit(start) + F.col("_offset") + rank).cast("long"))
             .drop("_bucket", "_offset"))
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailyard.functions.columns import (
@@ -91,15 +91,20 @@ def load_dim_sale(sales: DataFrame, registry: DataFrame, existing: DataFrame | N
                         "source_system")
 
 
-def date_attributes(dates: DataFrame, as_of: str | datetime) -> DataFrame:
-    """Calendar attributes of a ``full_date`` column, as the date dimension declares them."""
+def date_attributes(dates: DataFrame, as_of: str | datetime | None,
+                    load_date: Column | None = None) -> DataFrame:
+    """Calendar attributes of a ``full_date`` column, as the date dimension declares them.
+
+    ``load_date`` is the load stamp ``as_of``, or a column of ``dates``.
+    """
     d = F.col("full_date")
+    stamp = load_date if load_date is not None else ts(as_of)
     return dates.select(
         date_key(d).alias("date_key"), d.alias("full_date"),
         F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"),
         padded_name(d, "MMMM").alias("month_name"), F.dayofmonth(d).alias("day"),
         iso_weekday(d).cast("int").alias("weekday"), padded_name(d, "EEEE").alias("weekday_name"),
-        iso_weekday(d).isin(6, 7).alias("is_weekend"), ts(as_of).alias("load_date"))
+        iso_weekday(d).isin(6, 7).alias("is_weekend"), stamp.alias("load_date"))
 
 
 def load_dim_date(sales: DataFrame, existing: DataFrame | None, as_of: str | datetime) -> DataFrame:

@@ -356,8 +356,13 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The warehouse history built month by month; rows added per run."""
-    return L.monthly_backfill(spark, tables(spark, tables_dir), fresh_dir(spark, "backfill"))
+    """The warehouse history built month by month; rows added per month.
+
+    All months are evaluated in one pass (see :mod:`retailyard.plans.backfill`);
+    the result equals running one incremental load per month.
+    """
+    from retailyard.plans.backfill import backfill_history
+    return backfill_history(spark, tables(spark, tables_dir), fresh_dir(spark, "backfill"))
 
 
 def load_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:

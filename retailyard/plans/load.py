@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailyard.functions.columns import ts
 from retailyard.model import BRANCH_TABLES, WAREHOUSE_TABLES
 from retailyard.operators import warehouse as W
 from retailyard.operators.current import current_rows
@@ -69,11 +70,18 @@ class LoadResult:
 FACT_PARTITION = "sale_month"
 
 
-def _quarantine(staged: Staged, staged_dir: str) -> int:
-    total = 0
-    for t, df in staged.rejected.items():
-        total += append(df, f"{staged_dir}/quarantine/{t}")
-    return total
+def quarantine_rows(staged: Staged) -> DataFrame:
+    """Rejected rows of every table in one shape: table, key, rules broken and
+    the row itself as JSON."""
+    frames = [df.select(F.lit(t).alias("table_name"), "branch_key", "id",
+                        F.col("violations").alias("violations"),
+                        F.to_json(F.struct(*[c for c in df.columns if c != "violations"]))
+                        .alias("row"))
+              for t, df in staged.rejected.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def load_staged(wh: Warehouse, valid: dict[str, DataFrame], registry: DataFrame,
@@ -119,19 +127,22 @@ def load_staged(wh: Warehouse, valid: dict[str, DataFrame], registry: DataFrame,
     return added, held
 
 
-RUN_LOG_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()), T.StructField("label", T.StringType()),
-    T.StructField("as_of", T.TimestampType()), T.StructField("table_name", T.StringType()),
-    T.StructField("rows_added", T.LongType()), T.StructField("held_back", T.LongType()),
-    T.StructField("rejected", T.LongType())])
+RUN_LOG_SCHEMA = ("run_id string, label string, as_of string, table_name string, "
+                  "rows_added bigint, held_back bigint, rejected bigint")
+
+
+def _text(value: str | datetime) -> str:
+    return value.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(value, datetime) else str(value)
 
 
 def _log_run(wh: Warehouse, result: LoadResult, label: str, as_of: str | datetime) -> None:
-    when = as_of if isinstance(as_of, datetime) else datetime.fromisoformat(str(as_of))
-    rows = [(result.run_id, label, when, t, int(result.rows_added.get(t, 0)),
+    """Append the run's counts to the run log; a month or run is complete
+    once its rows are here."""
+    rows = [(result.run_id, label, _text(as_of), t, int(result.rows_added.get(t, 0)),
              int(result.held_back), int(result.rejected)) for t in WAREHOUSE_TABLES]
-    wh.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-        wh.path("_runs"))
+    (wh.spark.createDataFrame(rows, RUN_LOG_SCHEMA)
+     .withColumn("as_of", F.col("as_of").cast("timestamp"))
+     .coalesce(1).write.mode("append").parquet(wh.path("_runs")))
 
 
 def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], root: str,
@@ -149,12 +160,13 @@ def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     run_id = uuid.uuid4().hex[:12]
     staged_dir = wh.path(f"_staging/run={run_id}")
     # Judged rows are written once; checks, keys and every write read them.
-    staged = stage(tables, writer_to(spark, f"{staged_dir}/judged"))
-    rejected = sum(df.count() for df in staged.rejected.values())
+    judged = writer_to(spark, f"{staged_dir}/judged")
+    staged = stage(tables, judged)
+    rejected = sum(judged.rejected.values())
     if rejected and not set_aside:
         raise DataQualityError(f"{rejected} current branch rows break data-quality rules")
     if rejected:
-        _quarantine(staged, staged_dir)
+        append(quarantine_rows(staged), f"{staged_dir}/quarantine")
     valid = staged.valid
     added, held = load_staged(wh, valid, tables["branch_registry"], as_of)
     result = LoadResult(run_id, added, held, rejected or 0, staged_dir)
@@ -215,17 +227,23 @@ def incremental_run(spark: SparkSession, extracts: dict[str, DataFrame], root: s
     marks_df = latest_version(spark, wh.path("_marks"))
     marks: dict[str, dict[int, datetime]] = {}
     if marks_df is not None:
-        for r in marks_df.collect():      # one row per table and branch
+        text = marks_df.select("table_name", "branch_key",
+                               F.date_format("mark", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("mark"))
+        for r in text.collect():          # one row per table and branch
             if r["mark"] is not None:
                 marks.setdefault(r["table_name"], {})[int(r["branch_key"])] = r["mark"]
     snapshot: dict[str, DataFrame] = {}
     for t in BRANCH_TABLES:
+        # The branch snapshot is the log of every change read so far; its
+        # current rows are resolved when staged, so a run appends only what
+        # it read instead of rewriting the snapshot.
         changed = changed_since(extracts[t], marks.get(t), int(lookback.total_seconds()))
-        merged = merge_snapshot(latest_version(spark, wh.path(f"_snapshot/{t}")), changed)
-        snapshot[t] = spark.read.parquet(write_version(merged, wh.path(f"_snapshot/{t}")))
+        append(changed, wh.path(f"_changes/{t}"))
+        snapshot[t] = spark.read.schema(changed.schema).parquet(wh.path(f"_changes/{t}"))
     tables = dict(snapshot, branch_registry=extracts["branch_registry"])
     result = load_warehouse(spark, tables, root, as_of, set_aside=set_aside, label=label)
-    write_version(compute_marks(snapshot), wh.path("_marks"))
+    write_version(compute_marks({t: current_rows(df) for t, df in snapshot.items()}),
+                  wh.path("_marks"))
     return result
 
 
@@ -265,14 +283,16 @@ def monthly_backfill(spark: SparkSession, extracts: dict[str, DataFrame], root:
     for t in BRANCH_TABLES:
         b = extracts[t].agg(F.min("modified_date").alias("lo"), F.max("modified_date").alias("hi"))
         bounds = b if bounds is None else bounds.unionByName(b)
-    lo, hi = bounds.agg(F.min("lo"), F.max("hi")).first()
+    fmt = "yyyy-MM-dd HH:mm:ss"
+    lo, hi = [datetime.fromisoformat(v) for v in bounds.agg(
+        F.date_format(F.min("lo"), fmt), F.date_format(F.max("hi"), fmt)).first()]
     done = completed_labels(wh)
     for m in month_starts(lo, hi):
         label = m.strftime("%Y-%m")
         if label in done:
             continue
         upto = next_month(m)
-        subset = {t: (df.where(F.col("modified_date") < F.lit(upto))
+        subset = {t: (df.where(F.col("modified_date") < ts(upto))
                       if "modified_date" in df.columns else df)
                   for t, df in extracts.items()}
         incremental_run(spark, subset, root, upto, lookback, label=label)

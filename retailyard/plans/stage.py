@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from retailyard.operators.quality import stage, stage_counts
 from retailyard.session import prepare
 
 
-def writer_to(spark: SparkSession, folder: str):
-    """A materialiser that writes a DataFrame under ``folder`` and reads it back."""
-    def materialise(name: str, df: DataFrame) -> DataFrame:
-        path = f"{folder}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-    return materialise
+class JudgedWriter:
+    """Materialiser for :func:`retailyard.operators.quality.judge`: writes each
+    judged table under ``folder``, reads it back, and counts its rejected rows
+    while writing (an observed metric, so no extra job)."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self.rejected: dict[str, int] = {}
+
+    def __call__(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        obs = Observation(f"judged_{uuid.uuid4().hex}")
+        df.observe(obs, F.count(F.when(F.size("_violations") > 0, True)).alias("bad")) \
+            .write.mode("errorifexists").parquet(path)
+        self.rejected[name] = int(obs.get.get("bad", 0))
+        return self.spark.read.parquet(path)
+
+
+def writer_to(spark: SparkSession, folder: str) -> JudgedWriter:
+    return JudgedWriter(spark, folder)
 
 
 def stage_extracts(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:

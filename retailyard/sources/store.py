@@ -9,6 +9,7 @@ job commits, so an append is all or nothing.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -70,12 +71,18 @@ def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def latest_version_number(spark: SparkSession, path: str) -> int | None:
-    """Newest committed version under ``path``, found by partition discovery."""
+    """Newest committed version under ``path``.
+
+    Read from the table's file index (committed files only), so no Spark job
+    runs.  A committed version always holds at least one file, because an
+    empty DataFrame is written as one schema-only file.
+    """
     versions = read_table(spark, path)
-    if versions is None or "v" not in versions.columns:
+    if versions is None:
         return None
-    value = versions.agg(F.max("v")).first()[0]
-    return int(value) if value is not None else None
+    found = [int(m.group(1)) for f in versions.inputFiles()
+             if (m := re.search(r"/v=(\d+)/", f))]
+    return max(found) if found else None
 
 
 def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
