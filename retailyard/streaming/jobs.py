@@ -31,10 +31,14 @@ TABLE_COLUMN = "_table"
 
 def read_stream(spark: SparkSession, folder: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A branch table as a stream: each new Parquet file under ``folder``
-    whose name starts with the table's name is a batch of arriving rows."""
+    """A branch table as a stream: each new file ``<table>.parquet`` or
+    ``<table>.<batch>.parquet`` under ``folder`` is a batch of arriving rows.
+
+    The dot after the table name keeps ``branch_sale`` from matching
+    ``branch_sale_item`` files.
+    """
     reader = (spark.readStream.schema(EXTRACT_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+              .option("pathGlobFilter", f"{table}.*parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

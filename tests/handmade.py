@@ -64,3 +64,36 @@ def write(spark: SparkSession, data: dict[str, DataFrame], folder: str) -> str:
     for t, df in data.items():
         df.coalesce(1).write.parquet(f"{folder}/{t}.parquet")
     return folder
+
+
+def _typed(value, dtype):
+    import datetime as dt
+    import decimal
+
+    from pyspark.sql import types as T
+    if value is None:
+        return None
+    if isinstance(dtype, T.TimestampType):
+        return dt.datetime.fromisoformat(str(value)).replace(tzinfo=dt.timezone.utc)
+    if isinstance(dtype, T.DecimalType):
+        return decimal.Decimal(str(value))
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        return int(value)
+    return str(value)
+
+
+def write_files(folder: str, batch: int, rows: dict[str, list[tuple]]) -> None:
+    """Write one arriving file ``<table>.<batch>.parquet`` per table."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from pyspark.sql import types as T
+    arrow = {T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.StringType: pa.string()}
+    for table, data in rows.items():
+        fields = EXTRACT_SCHEMAS[table].fields
+        types = [pa.timestamp("us", tz="UTC") if isinstance(f.dataType, T.TimestampType)
+                 else pa.decimal128(18, 2) if isinstance(f.dataType, T.DecimalType)
+                 else arrow[type(f.dataType)] for f in fields]
+        cols = {f.name: pa.array([_typed(r[i], f.dataType) for r in data], type=types[i])
+                for i, f in enumerate(fields)}
+        pq.write_table(pa.table(cols), f"{folder}/{table}.{batch:04d}.parquet")
