@@ -216,10 +216,10 @@ def judge(current: dict[str, DataFrame],
     return judged
 
 
-def validate(tables: dict[str, DataFrame]) -> DataFrame:
+def validate(tables: dict[str, DataFrame], materialise: Materialise | None = None) -> DataFrame:
     """(table_name, branch_key, id, rule, column_name): one row per current row,
     rule and column it breaks.  A clean extract yields no rows."""
-    judged = judge(current_tables(tables))
+    judged = judge(current_tables(tables), materialise)
     return _union([
         df.select(F.lit(t).alias("table_name"), "branch_key", "id",
                   F.explode("_violations").alias("v"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from retailyard.functions.columns import (
@@ -188,14 +188,19 @@ def load_fact_sales(lines: DataFrame, sales: DataFrame, customers: DataFrame,
                     products: DataFrame, registry: DataFrame, dim_sale: DataFrame,
                     dim_customer: DataFrame, dim_product: DataFrame,
                     existing: DataFrame | None, as_of: str | datetime,
-                    with_month: bool = True) -> DataFrame:
+                    with_month: bool = True, candidates: Observation | None = None) -> DataFrame:
     """New fact rows: one per new sale line whose sale, customer and product
     have dimension rows; the rest are held back (see :func:`held_back_facts`).
 
     ``line_total`` is recomputed as quantity times unit price; the stored
     total is ignored.  ``sale_month`` (yyyymm) is added for partitioning.
+    With ``candidates``, the number of new lines before the dimension joins
+    is observed while the facts are computed (held back = candidates -
+    appended), without a second pass.
     """
     cand = fact_candidates(lines, registry, existing)
+    if candidates is not None:
+        cand = cand.observe(candidates, F.count(F.lit(1)).alias("rows"))
     facts = (cand.join(sale_map(sales, customers, dim_sale, dim_customer), ["branch_key", "sale_id"])
              .join(product_map(products, dim_product), ["branch_key", "product_id"]))
     keyed = assign_keys(facts, "sale_item_key", ["sale_item_uid"],

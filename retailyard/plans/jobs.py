@@ -33,7 +33,7 @@ from retailyard.operators.restore import restore_branch as restore_tables
 from retailyard.plans import load as L
 from retailyard.plans.mart import refresh_mart
 from retailyard.plans.restore import restore_job, warehouse_tables
-from retailyard.plans.stage import stage_extracts
+from retailyard.plans.stage import stage_extracts, writer_to
 from retailyard.session import fresh_dir, prepare
 from retailyard.sources import extracts as X
 from retailyard.sources.store import append, insert_ignore as insert_ignore_rows
@@ -62,10 +62,13 @@ def current(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def staged(spark: SparkSession, tables_dir: str, before: str | None = None) -> Q.Staged:
+    """Valid and rejected current rows; each table's judgement is written once
+    to the shared folder, so a child table reads its parents' validity
+    instead of re-deriving it."""
     t = tables(spark, tables_dir)
     if before is not None:
         t = X.changed_before(t, before)
-    return Q.stage(t)
+    return Q.stage(t, writer_to(spark, fresh_dir(spark, "judged")))
 
 
 _WAREHOUSES: dict[tuple, str] = {}
@@ -107,7 +110,8 @@ def stage_branch_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_branch_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every broken rule of every current branch row."""
     t = tables(spark, tables_dir)
-    return Q.validate({k: t[k] for k in BRANCH_TABLES})
+    return Q.validate({k: t[k] for k in BRANCH_TABLES},
+                      writer_to(spark, fresh_dir(spark, "judged")))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:

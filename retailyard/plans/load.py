@@ -18,7 +18,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,10 +120,11 @@ def load_staged(wh: Warehouse, valid: dict[str, DataFrame], registry: DataFrame,
     args = (valid["branch_sale_item"], valid["branch_sale"], valid["branch_customer"],
             valid["branch_product"], registry, dims["dim_sale"], dims["dim_customer"],
             dims["dim_product"], facts)
-    held = W.held_back_facts(*args).count()
+    candidates = Observation(f"fact_candidates_{uuid.uuid4().hex}")
     added["fact_sales"] = append(
-        W.load_fact_sales(*args, as_of), wh.path("fact_sales"),
+        W.load_fact_sales(*args, as_of, candidates=candidates), wh.path("fact_sales"),
         partition_by=[FACT_PARTITION], sort_within=["branch_key", "sale_date"])
+    held = int(candidates.get.get("rows", 0)) - added["fact_sales"]
     return added, held
 
 

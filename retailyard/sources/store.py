@@ -44,7 +44,9 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer_df = out
     if partition_by:
-        writer_df = out.repartition(*partition_by)
+        # Cluster rows by partition value; AQE splits a value holding a large
+        # share of the rows over several tasks instead of one.
+        writer_df = out.hint("rebalance", *partition_by)
     if sort_within:
         writer_df = writer_df.sortWithinPartitions(*sort_within)
     writer = writer_df.write.mode("append")
