@@ -33,6 +33,12 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster to share with; give it its
+        # own folder once and record it, so every later job uses the same one.
+        import tempfile
+        path = tempfile.mkdtemp(prefix="retailyard-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
     return path.rstrip("/")

@@ -16,6 +16,7 @@ time.tzset()
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 SMALL = os.path.join(DATA_ROOT, "sf0.001")
+MEDIUM = os.path.join(DATA_ROOT, "sf0.01")
 ODD = os.path.join(DATA_ROOT, "odd")
 
 EXTRACTS = ("branch_registry", "category_keyword", "branch_category", "branch_customer",
