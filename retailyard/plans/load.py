@@ -31,7 +31,8 @@ from retailyard.plans.stage import writer_to
 from retailyard.operators.reports import held_back_lines
 from retailyard.session import prepare
 from retailyard.sources.extracts import changed_since
-from retailyard.sources.store import append, latest_version, read_table, write_version
+from retailyard.sources.store import (append, latest_version, observed_count, read_table,
+                                      write_version)
 
 
 class DataQualityError(RuntimeError):
@@ -124,7 +125,8 @@ def load_staged(wh: Warehouse, valid: dict[str, DataFrame], registry: DataFrame,
     added["fact_sales"] = append(
         W.load_fact_sales(*args, as_of, candidates=candidates), wh.path("fact_sales"),
         partition_by=[FACT_PARTITION], sort_within=["branch_key", "sale_date"])
-    held = int(candidates.get.get("rows", 0)) - added["fact_sales"]
+    held = observed_count(candidates, lambda: W.fact_candidates(
+        valid["branch_sale_item"], registry, facts).count()) - added["fact_sales"]
     return added, held
 
 

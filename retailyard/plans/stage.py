@@ -25,7 +25,12 @@ class JudgedWriter:
         obs = Observation(f"judged_{uuid.uuid4().hex}")
         df.observe(obs, F.count(F.when(F.size("_violations") > 0, True)).alias("bad")) \
             .write.mode("errorifexists").parquet(path)
-        self.rejected[name] = int(obs.get.get("bad", 0))
+        try:
+            bad = obs.get.get("bad")
+        except Exception:
+            bad = None
+        self.rejected[name] = int(bad) if bad is not None else \
+            self.spark.read.parquet(path).where(F.size("_violations") > 0).count()
         return self.spark.read.parquet(path)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -31,6 +31,17 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def observed_count(obs: Observation, fallback: Callable[[], int]) -> int:
+    """The row count an :class:`Observation` recorded, or ``fallback()`` when
+    the plan never ran the observed node (AQE can prune a branch it proves
+    empty, and then no metric arrives)."""
+    try:
+        value = obs.get.get("rows")
+    except Exception:
+        value = None
+    return int(value) if value is not None else int(fallback())
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = (),
            sort_within: Sequence[str] = ()) -> int:
     """Append ``df`` to the table at ``path`` and return the number of rows written.
@@ -53,7 +64,7 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get.get("rows", 0))
+    return observed_count(obs, df.count)
 
 
 def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
