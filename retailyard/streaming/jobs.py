@@ -89,10 +89,11 @@ def _run(query_writer, checkpoint: str):
 def fact_sink(spark: SparkSession, root: str, registry: DataFrame):
     """The ``foreachBatch`` handler that keeps the warehouse current.
 
-    Arrived rows are merged into the branch snapshot; the snapshot is staged
-    and loaded exactly as a batch load does, so a line waits, however long,
-    until its sale, customer and product are there and valid, and each line
-    is appended once (the fact load skips known uids).
+    Arrived rows are appended to the branch change log (one folder per batch
+    id, so a replayed batch is not logged twice); the log's current rows are
+    staged and loaded exactly as a batch load does, so a line waits, however
+    long, until its sale, customer and product are there and valid, and each
+    line is appended once (the fact load skips known uids).
     """
     wh = Warehouse(spark, root)
 
@@ -100,9 +101,9 @@ def fact_sink(spark: SparkSession, root: str, registry: DataFrame):
         arrived = _split(batch, BRANCH_TABLES)
         snapshot = {}
         for t in BRANCH_TABLES:
-            path = wh.path(f"_snapshot/{t}")
-            merged = merge_snapshot(latest_version(spark, path), arrived[t])
-            snapshot[t] = spark.read.parquet(write_version(merged, path))
+            write_once(arrived[t], wh.path(f"_changes/{t}/batch={batch_id}"))
+            snapshot[t] = (spark.read.schema(EXTRACT_SCHEMAS[t]).parquet(wh.path(f"_changes/{t}"))
+                           .select(*EXTRACT_SCHEMAS[t].fieldNames()))
         staged = stage(snapshot, writer_to(spark, wh.path(f"_staging/batch={batch_id}-{_stamp()}")))
         load_staged(wh, staged.valid, registry, _now())
 
