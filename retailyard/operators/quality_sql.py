@@ -129,3 +129,6 @@ ORPHANS_SQL = "WITH " + ",\n".join(current_cte(t) for t in LOAD_ORDER) + "\n" +
         f"NOT EXISTS (SELECT 1 FROM cur_{fk.parent} p WHERE p.branch_key = x.branch_key "
         f"AND p.id = x.{fk.column})"
         for t in LOAD_ORDER for fk in TABLES[t].references)
+
+QUARANTINE_SUMMARY_SQL = BROKEN_RULES_SQL.replace(VALIDATION_CTES, VALIDATION_CTES + ",\nbroken AS (", 1) \
+    + ")\nSELECT table_name, branch_key, rule, count(DISTINCT id) AS rows FROM broken GROUP BY 1, 2, 3"

@@ -140,3 +140,9 @@ UNION ALL SELECT 'fact_sales', count(*) FROM facts"""
 BRANCH_REGISTRY_SQL = f"""
 SELECT CAST(branch_key AS INTEGER) AS branch_key, branch_name, database_name, city, region,
        {AS_OF} AS load_date FROM branch_registry"""
+
+CUSTOMER_WEEKLY_SALES_SQL = LOADED_CTES + f"""
+SELECT {iso_week("sale_date")} AS week_key, branch_key, customer_uid,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(line_total) AS DECIMAL(18,2)) AS total_revenue, count(DISTINCT sale_uid) AS sales_count
+FROM facts GROUP BY 1, 2, 3"""

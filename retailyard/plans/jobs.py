@@ -570,3 +570,18 @@ def learned_product_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = current(spark, tables_dir)
     return learned_categories(c["branch_product"], c["branch_product_category"],
                               c["branch_category"])
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rows that a load would set aside, counted per table, branch and
+    broken rule: the daily data-quality picture of each branch."""
+    broken = validate_branch_extracts(spark, tables_dir)
+    return broken.groupBy("table_name", "branch_key", "rule").agg(
+        F.count_distinct("id").alias("rows"))
+
+
+def customer_weekly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity, revenue and distinct sales per ISO week, branch and customer
+    uid, from the warehouse facts (for loyalty reporting)."""
+    wh = warehouse(spark, tables_dir)
+    return M.customer_weekly_sales(wh.read("fact_sales"), wh.read("dim_customer"))

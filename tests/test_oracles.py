@@ -17,6 +17,7 @@ CASES = {
     "check_foreign_keys": (jobs.check_foreign_keys, Q.ORPHANS_SQL),
     "validate_branch_extracts": (jobs.validate_branch_extracts, Q.BROKEN_RULES_SQL),
     "stage_branch_extracts": (jobs.stage_branch_extracts, Q.STAGE_COUNTS_SQL),
+    "quarantine_summary": (jobs.quarantine_summary, Q.QUARANTINE_SUMMARY_SQL),
     "held_back_lines": (jobs.held_back_lines, R.HELD_BACK_LINES_SQL),
     "empty_sales": (jobs.empty_sales, R.EMPTY_SALES_SQL),
     "sale_totals": (jobs.sale_totals, R.SALE_TOTALS_SQL),

@@ -69,6 +69,7 @@ def test_dates_facts_bridge(spark, folder):
     ("revenue_reconciliation", S.REVENUE_RECONCILIATION_SQL, None),
     ("load_statistics", S.LOAD_STATISTICS_SQL, None),
     ("branch_registry", S.BRANCH_REGISTRY_SQL, None),
+    ("customer_weekly_sales", S.CUSTOMER_WEEKLY_SALES_SQL, None),
 ])
 def test_reports_over_the_warehouse(spark, folder, name, sql, cols):
     same_rows(getattr(jobs, name)(spark, folder), sql, folder, cols)
