@@ -149,3 +149,18 @@ WAREHOUSE_TABLES = ("dim_branch", "dim_customer", "dim_category", "dim_product",
 
 # Open end of a validity interval in the warehouse dimensions.
 OPEN_VALID_TO = "9999-12-31 00:00:00"
+
+
+def with_parents(tables: tuple[str, ...] | list[str]) -> tuple[str, ...]:
+    """The given branch tables plus every table they reference, directly or
+    through other references, in load order."""
+    need = set(tables)
+    changed = True
+    while changed:
+        changed = False
+        for t in list(need):
+            for fk in TABLES[t].references:
+                if fk.parent not in need:
+                    need.add(fk.parent)
+                    changed = True
+    return tuple(t for t in LOAD_ORDER if t in need)

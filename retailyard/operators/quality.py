@@ -202,20 +202,36 @@ def judge(current: dict[str, DataFrame],
     """
     judged: dict[str, DataFrame] = {}
     valid_keys: dict[str, DataFrame] = {}
-    for t in LOAD_ORDER:
-        if t not in current:
-            continue
-        spec = TABLES[t]
-        df = current[t].withColumn("_violations", _flags(row_rules(spec)))
-        df = _with_unique_flags(df, spec)
-        df = _with_reference_flags(df, spec, valid_keys)
+    for level in reference_levels([t for t in LOAD_ORDER if t in current]):
+        plans = {}
+        for t in level:
+            spec = TABLES[t]
+            df = current[t].withColumn("_violations", _flags(row_rules(spec)))
+            df = _with_unique_flags(df, spec)
+            plans[t] = _with_reference_flags(df, spec, valid_keys)
         if materialise is not None:
-            df = materialise(t, df)
-        judged[t] = df
-        valid_keys[t] = df.where(F.size("_violations") == 0).select("branch_key", "id")
+            # Tables of one level do not depend on each other: store them together.
+            from retailyard.plans.concurrent import run_together
+            plans = run_together({t: (lambda t=t: materialise(t, plans[t])) for t in plans})
+        for t, df in plans.items():
+            judged[t] = df
+            valid_keys[t] = df.where(F.size("_violations") == 0).select("branch_key", "id")
     return judged
 
 
+def reference_levels(tables: list[str]) -> list[list[str]]:
+    """Tables grouped by depth in the reference graph: tables that reference
+    nothing first, then tables whose parents are all in earlier groups."""
+    depth: dict[str, int] = {}
+    for t in LOAD_ORDER:
+        parents = [fk.parent for fk in TABLES[t].references]
+        depth[t] = 1 + max((depth[p] for p in parents), default=-1)
+    out: dict[int, list[str]] = {}
+    for t in tables:
+        out.setdefault(depth[t], []).append(t)
+    return [out[d] for d in sorted(out)]
+
+
 def validate(tables: dict[str, DataFrame], materialise: Materialise | None = None) -> DataFrame:
     """(table_name, branch_key, id, rule, column_name): one row per current row,
     rule and column it breaks.  A clean extract yields no rows."""

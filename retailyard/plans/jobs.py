@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from retailyard.functions.columns import line_total as line_total_expr
 from retailyard.functions.columns import audit_columns, ts
-from retailyard.model import BRANCH_TABLES, EXTRACT_SCHEMAS
+from retailyard.model import BRANCH_TABLES, EXTRACT_SCHEMAS, with_parents
 from retailyard.operators import mart as M
 from retailyard.operators import prep
 from retailyard.operators import quality as Q
@@ -61,13 +61,18 @@ def current(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return Q.current_tables({k: t[k] for k in BRANCH_TABLES})
 
 
-def staged(spark: SparkSession, tables_dir: str, before: str | None = None) -> Q.Staged:
+def staged(spark: SparkSession, tables_dir: str, before: str | None = None,
+           only: tuple[str, ...] | None = None) -> Q.Staged:
     """Valid and rejected current rows; each table's judgement is written once
     to the shared folder, so a child table reads its parents' validity
-    instead of re-deriving it."""
+    instead of re-deriving it.  With ``only``, just those tables and the
+    parents their validity depends on are judged."""
     t = tables(spark, tables_dir)
     if before is not None:
         t = X.changed_before(t, before)
+    if only is not None:
+        keep = set(with_parents(only)) | {"branch_registry", "category_keyword"}
+        t = {k: v for k, v in t.items() if k in keep}
     return Q.stage(t, writer_to(spark, fresh_dir(spark, "judged")))
 
 
@@ -269,11 +274,13 @@ def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of customers new since 2025, numbered after the existing ones."""
     t = tables(spark, tables_dir)
     registry = t["branch_registry"]
-    old = staged(spark, tables_dir, before="2025-01-01 00:00:00").valid["branch_customer"]
+    old = staged(spark, tables_dir, before="2025-01-01 00:00:00",
+                 only=("branch_customer",)).valid["branch_customer"]
     path = f"{fresh_dir(spark, 'keys')}/dim_customer"
     append(W.load_dim_customer(old, registry, None, AS_OF), path)
     existing = spark.read.parquet(path)
-    new = W.load_dim_customer(staged(spark, tables_dir).valid["branch_customer"], registry,
+    new = W.load_dim_customer(staged(spark, tables_dir, only=("branch_customer",))
+                              .valid["branch_customer"], registry,
                               existing, AS_OF)
     return new.select("customer_uid", "customer_key")
 
@@ -299,34 +306,36 @@ def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_rows_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current sales whose uid an earlier sale-dimension load does not hold."""
-    early = staged(spark, tables_dir, before="2025-01-01 00:00:00").valid["branch_sale"]
+    early = staged(spark, tables_dir, before="2025-01-01 00:00:00",
+                   only=("branch_sale",)).valid["branch_sale"]
     target = W.load_dim_sale(early, _registry(spark, tables_dir), None)
     src = current(spark, tables_dir)["branch_sale"].select("sale_uid", "branch_key", "id")
     return W.new_rows(W.first_per_uid(src, "sale_uid"), target, "sale_uid")
 
 
 def load_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = staged(spark, tables_dir)
+    s = staged(spark, tables_dir, only=("branch_customer",))
     return W.load_dim_customer(s.valid["branch_customer"], _registry(spark, tables_dir), None, AS_OF)
 
 
 def load_dim_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = staged(spark, tables_dir)
+    s = staged(spark, tables_dir, only=("branch_category",))
     return W.load_dim_category(s.valid["branch_category"], _registry(spark, tables_dir), None, AS_OF)
 
 
 def load_dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = staged(spark, tables_dir)
+    s = staged(spark, tables_dir, only=("branch_product",))
     return W.load_dim_product(s.valid["branch_product"], _registry(spark, tables_dir), None, AS_OF)
 
 
 def load_dim_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = staged(spark, tables_dir)
+    s = staged(spark, tables_dir, only=("branch_sale",))
     return W.load_dim_sale(s.valid["branch_sale"], _registry(spark, tables_dir), None)
 
 
 def load_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.load_dim_date(staged(spark, tables_dir).valid["branch_sale"], None, AS_OF)
+    return W.load_dim_date(staged(spark, tables_dir, only=("branch_sale",)).valid["branch_sale"],
+                           None, AS_OF)
 
 
 def load_product_category_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,22 +394,22 @@ def cross_branch_uid_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def empty_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = staged(spark, tables_dir).valid
+    v = staged(spark, tables_dir, only=("branch_sale", "branch_sale_item")).valid
     return R.empty_sales(v["branch_sale"], v["branch_sale_item"])
 
 
 def weeks_to_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = staged(spark, tables_dir).valid
+    v = staged(spark, tables_dir, only=("branch_sale", "branch_sale_item")).valid
     return R.weeks_to_refresh(v["branch_sale_item"], v["branch_sale"], MARK)
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = staged(spark, tables_dir)
+    s = staged(spark, tables_dir, only=("branch_sale",))
     return R.late_arrivals(s.valid["branch_sale"], s.stored["branch_sale"])
 
 
 def sale_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = staged(spark, tables_dir).valid
+    v = staged(spark, tables_dir, only=("branch_sale", "branch_sale_item")).valid
     return R.sale_totals(v["branch_sale"], v["branch_sale_item"], AS_OF)
 
 
@@ -463,7 +472,7 @@ def mart_refresh_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
-    v = staged(spark, tables_dir).valid
+    v = staged(spark, tables_dir, only=("branch_sale", "branch_sale_item")).valid
     facts = wh.read("fact_sales")
     mart = M.weekly_sales(facts, wh.read("dim_product"))
     return R.revenue_reconciliation(R.branch_week_revenue(v["branch_sale_item"], v["branch_sale"]),
@@ -529,7 +538,7 @@ def popularity_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weighted_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Branch 1's sales each draw as many weighted products as they have lines."""
     t = tables(spark, tables_dir)
-    v = staged(spark, tables_dir).valid
+    v = staged(spark, tables_dir, only=("branch_sale", "branch_sale_item")).valid
     products = current_rows(t["branch_product"]).where(F.col("branch_key") == 1)
     weights = prep.popularity_weight(products, t["category_keyword"])
     n_items = products.count()
@@ -544,13 +553,13 @@ def weighted_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stratified_thinning(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sales = staged(spark, tables_dir).valid["branch_sale"]
+    sales = staged(spark, tables_dir, only=("branch_sale",)).valid["branch_sale"]
     kept = prep.thin(sales, SEED, 0.7, prep.weekend("sale_date"), "sale_uid")
     return kept.select("sale_uid", "branch_key", "id", "sale_date")
 
 
 def random_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    customers = staged(spark, tables_dir).valid["branch_customer"]
+    customers = staged(spark, tables_dir, only=("branch_customer",)).valid["branch_customer"]
     return prep.sample_k(customers.select("branch_key", "id", "customer_uid", "customer_name"),
                          1000, ["branch_key", "id"], SEED)
 

@@ -27,6 +27,7 @@ from retailyard.model import BRANCH_TABLES, WAREHOUSE_TABLES
 from retailyard.operators import warehouse as W
 from retailyard.operators.current import current_rows
 from retailyard.operators.quality import Staged, stage
+from retailyard.plans.concurrent import run_together
 from retailyard.plans.stage import writer_to
 from retailyard.operators.reports import held_back_lines
 from retailyard.session import prepare
@@ -89,42 +90,44 @@ def load_staged(wh: Warehouse, valid: dict[str, DataFrame], registry: DataFrame,
                 as_of: str | datetime) -> tuple[dict[str, int], int]:
     """Append what the valid branch rows add to the warehouse.
 
-    Dimensions first, each re-read after its write so later steps see its
-    keys; then the bridge, sales, dates and facts.  Returns rows added per
-    table and the number of lines held back for a missing dimension row.
+    The six dimensions first, written as concurrent jobs; then, reading their
+    keys back, the bridge and the facts, also together.  Returns rows added
+    per table and the number of lines held back for a missing dimension row.
     """
-    added: dict[str, int] = {}
-    added["dim_branch"] = append(
-        W.branch_dimension(registry, wh.read("dim_branch"), as_of), wh.path("dim_branch"))
-    added["dim_customer"] = append(
-        W.load_dim_customer(valid["branch_customer"], registry, wh.read("dim_customer"), as_of),
-        wh.path("dim_customer"))
-    added["dim_category"] = append(
-        W.load_dim_category(valid["branch_category"], registry, wh.read("dim_category"), as_of),
-        wh.path("dim_category"))
-    added["dim_product"] = append(
-        W.load_dim_product(valid["branch_product"], registry, wh.read("dim_product"), as_of),
-        wh.path("dim_product"))
+    dims = {
+        "dim_branch": lambda: W.branch_dimension(registry, wh.read("dim_branch"), as_of),
+        "dim_customer": lambda: W.load_dim_customer(valid["branch_customer"], registry,
+                                                    wh.read("dim_customer"), as_of),
+        "dim_category": lambda: W.load_dim_category(valid["branch_category"], registry,
+                                                    wh.read("dim_category"), as_of),
+        "dim_product": lambda: W.load_dim_product(valid["branch_product"], registry,
+                                                  wh.read("dim_product"), as_of),
+        "dim_sale": lambda: W.load_dim_sale(valid["branch_sale"], registry, wh.read("dim_sale")),
+        "dim_date": lambda: W.load_dim_date(valid["branch_sale"], wh.read("dim_date"), as_of),
+    }
+    # The dimensions do not depend on each other; the bridge and the facts
+    # need their keys, so they follow once all dimensions are written.
+    added: dict[str, int] = run_together(
+        {name: (lambda name=name, rows=rows: append(rows(), wh.path(name)))
+         for name, rows in dims.items()})
     dim_product, dim_category = wh.read("dim_product"), wh.read("dim_category")
-    added["dim_product_category"] = append(
-        W.load_bridge(valid["branch_product_category"], valid["branch_product"],
-                      valid["branch_category"], registry, dim_product, dim_category,
-                      wh.read("dim_product_category"), as_of),
-        wh.path("dim_product_category"))
-    added["dim_sale"] = append(
-        W.load_dim_sale(valid["branch_sale"], registry, wh.read("dim_sale")), wh.path("dim_sale"))
-    added["dim_date"] = append(
-        W.load_dim_date(valid["branch_sale"], wh.read("dim_date"), as_of), wh.path("dim_date"))
-    dims = dict(dim_sale=wh.read("dim_sale"), dim_customer=wh.read("dim_customer"),
-                dim_product=dim_product)
     facts = wh.read("fact_sales")
     args = (valid["branch_sale_item"], valid["branch_sale"], valid["branch_customer"],
-            valid["branch_product"], registry, dims["dim_sale"], dims["dim_customer"],
-            dims["dim_product"], facts)
+            valid["branch_product"], registry, wh.read("dim_sale"), wh.read("dim_customer"),
+            dim_product, facts)
     candidates = Observation(f"fact_candidates_{uuid.uuid4().hex}")
-    added["fact_sales"] = append(
-        W.load_fact_sales(*args, as_of, candidates=candidates), wh.path("fact_sales"),
-        partition_by=[FACT_PARTITION], sort_within=["branch_key", "sale_date"])
+
+    def bridge() -> int:
+        return append(W.load_bridge(valid["branch_product_category"], valid["branch_product"],
+                                    valid["branch_category"], registry, dim_product, dim_category,
+                                    wh.read("dim_product_category"), as_of),
+                      wh.path("dim_product_category"))
+
+    def fact_rows() -> int:
+        return append(W.load_fact_sales(*args, as_of, candidates=candidates), wh.path("fact_sales"),
+                      partition_by=[FACT_PARTITION], sort_within=["branch_key", "sale_date"])
+
+    added.update(run_together({"dim_product_category": bridge, "fact_sales": fact_rows}))
     held = observed_count(candidates, lambda: W.fact_candidates(
         valid["branch_sale_item"], registry, facts).count()) - added["fact_sales"]
     return added, held
