@@ -238,14 +238,15 @@ def incremental_run(spark: SparkSession, extracts: dict[str, DataFrame], root: s
         for r in text.collect():          # one row per table and branch
             if r["mark"] is not None:
                 marks.setdefault(r["table_name"], {})[int(r["branch_key"])] = r["mark"]
-    snapshot: dict[str, DataFrame] = {}
-    for t in BRANCH_TABLES:
-        # The branch snapshot is the log of every change read so far; its
-        # current rows are resolved when staged, so a run appends only what
-        # it read instead of rewriting the snapshot.
-        changed = changed_since(extracts[t], marks.get(t), int(lookback.total_seconds()))
-        append(changed, wh.path(f"_changes/{t}"))
-        snapshot[t] = spark.read.schema(changed.schema).parquet(wh.path(f"_changes/{t}"))
+    # The branch snapshot is the log of every change read so far; its
+    # current rows are resolved when staged, so a run appends only what it
+    # read instead of rewriting the snapshot.  Tables are read concurrently.
+    changed = {t: changed_since(extracts[t], marks.get(t), int(lookback.total_seconds()))
+               for t in BRANCH_TABLES}
+    run_together({t: (lambda t=t: append(changed[t], wh.path(f"_changes/{t}")))
+                  for t in BRANCH_TABLES})
+    snapshot = {t: spark.read.schema(changed[t].schema).parquet(wh.path(f"_changes/{t}"))
+                for t in BRANCH_TABLES}
     tables = dict(snapshot, branch_registry=extracts["branch_registry"])
     result = load_warehouse(spark, tables, root, as_of, set_aside=set_aside, label=label)
     write_version(compute_marks({t: current_rows(df) for t, df in snapshot.items()}),

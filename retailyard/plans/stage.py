@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from retailyard.operators.quality import stage, stage_counts
+from retailyard.plans.concurrent import run_together
 from retailyard.session import prepare
 
 
@@ -49,8 +50,10 @@ def stage_extracts(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     """
     prepare(spark)
     staged = stage(tables, writer_to(spark, f"{out_dir}/judged"))
+    writes = {}
     for t in staged.valid:
-        staged.valid[t].write.mode("errorifexists").parquet(f"{out_dir}/clean/{t}")
-        staged.rejected[t].withColumn("rules", F.col("violations.rule")) \
-            .write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{t}")
+        writes[f"clean/{t}"] = staged.valid[t]
+        writes[f"quarantine/{t}"] = staged.rejected[t].withColumn("rules", F.col("violations.rule"))
+    run_together({name: (lambda name=name: writes[name].write.mode("errorifexists")
+                         .parquet(f"{out_dir}/{name}")) for name in writes})
     return stage_counts(staged, tables["branch_registry"])
