@@ -146,3 +146,13 @@ SELECT {iso_week("sale_date")} AS week_key, branch_key, customer_uid,
        CAST(sum(quantity) AS BIGINT) AS total_quantity,
        CAST(sum(line_total) AS DECIMAL(18,2)) AS total_revenue, count(DISTINCT sale_uid) AS sales_count
 FROM facts GROUP BY 1, 2, 3"""
+
+DIM_WEEK_SQL = LOADED_CTES + f"""
+, bounds AS (SELECT date_trunc('week', min(full_date)) AS lo, max(full_date) AS hi FROM dates)
+, weeks AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS week_start_date
+            FROM bounds)
+SELECT {iso_week("week_start_date")} AS week_key, week_start_date,
+       CAST(week_start_date + INTERVAL 6 DAY AS DATE) AS week_end_date,
+       CAST(isoyear(week_start_date) AS INTEGER) AS year, CAST(week(week_start_date) AS INTEGER) AS iso_week,
+       {AS_OF} AS load_date
+FROM weeks"""

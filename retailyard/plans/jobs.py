@@ -594,3 +594,12 @@ def customer_weekly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     uid, from the warehouse facts (for loyalty reporting)."""
     wh = warehouse(spark, tables_dir)
     return M.customer_weekly_sales(wh.read("fact_sales"), wh.read("dim_customer"))
+
+
+def dim_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart's ISO week calendar: every week from the Monday on or before
+    the first loaded sale date through the last, keyed ISO year * 100 + ISO
+    week (so late-December days can fall in week 1 and a year can have week
+    53).  Weeks already in the calendar are skipped when it is extended."""
+    wh = warehouse(spark, tables_dir)
+    return M.calendar_from_dates(wh.read("dim_date"), AS_OF)
