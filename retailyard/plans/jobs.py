@@ -52,11 +52,13 @@ MART_WEEKS = [202451, 202452, 202501, 202502, 202503]
 
 
 def tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """All extract tables of ``tables_dir``, read with their declared schemas (session pinned to UTC)."""
     prepare(spark)
     return X.read_all(spark, tables_dir)
 
 
 def current(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Current version of every branch table: exact repeats once, latest change stamp per (branch_key, id)."""
     t = tables(spark, tables_dir)
     return Q.current_tables({k: t[k] for k in BRANCH_TABLES})
 
@@ -120,24 +122,31 @@ def validate_branch_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required branch columns that are null, per current row and column."""
     return Q.null_violations(current(spark, tables_dir))
 
 
 def check_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative prices and unit prices and non-positive quantities, with the offending value as text."""
     c = current(spark, tables_dir)
     return Q.range_violations({t: c[t] for t in ("branch_product", "branch_sale_item")})
 
 
 def check_type_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names longer than 50 characters (with their length) and amounts too large for their declared
+    precision."""
     c = current(spark, tables_dir)
     return Q.bound_violations({t: c[t] for t in c if t != "branch_product_category"})
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branch-local unique key values (uids, sku, category name, link pair) held by more than one
+    current row."""
     return Q.duplicate_keys(current(spark, tables_dir))
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rows pointing at a parent id that has no current row in the same branch."""
     return Q.orphans(current(spark, tables_dir))
 
 
@@ -258,6 +267,7 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity times unit price of every current sale line as NUMERIC(14,2); the stored total is ignored."""
     lines = current(spark, tables_dir)["branch_sale_item"]
     return lines.select("branch_key", "id", "sale_item_uid", line_total_expr().alias("line_total"))
 
@@ -286,11 +296,14 @@ def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current categories stamped with the load time and the open validity interval."""
     cats = current(spark, tables_dir)["branch_category"]
     return cats.select("branch_key", "id", "category_uid").withColumns(audit_columns(AS_OF))
 
 
 def touch_modified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale change stamps after branch 1's sales are rewritten: the write time for them, unchanged
+    for others."""
     sales = current(spark, tables_dir)["branch_sale"]
     from retailyard.operators.maintenance import touch_rows
     return touch_rows(sales, F.col("branch_key") == 1, AS_OF).select(
@@ -314,36 +327,43 @@ def new_rows_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer dimension rows a load into an empty warehouse appends (first branch wins per uid)."""
     s = staged(spark, tables_dir, only=("branch_customer",))
     return W.load_dim_customer(s.valid["branch_customer"], _registry(spark, tables_dir), None, AS_OF)
 
 
 def load_dim_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category dimension rows a load into an empty warehouse appends; equal names stay separate."""
     s = staged(spark, tables_dir, only=("branch_category",))
     return W.load_dim_category(s.valid["branch_category"], _registry(spark, tables_dir), None, AS_OF)
 
 
 def load_dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product dimension rows a load into an empty warehouse appends, with name and sku, no price."""
     s = staged(spark, tables_dir, only=("branch_product",))
     return W.load_dim_product(s.valid["branch_product"], _registry(spark, tables_dir), None, AS_OF)
 
 
 def load_dim_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale dimension rows a load appends, one per sale uid, labelled with the local sale number."""
     s = staged(spark, tables_dir, only=("branch_sale",))
     return W.load_dim_sale(s.valid["branch_sale"], _registry(spark, tables_dir), None)
 
 
 def load_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar rows for every UTC day that has a valid sale."""
     return W.load_dim_date(staged(spark, tables_dir, only=("branch_sale",)).valid["branch_sale"],
                            None, AS_OF)
 
 
 def load_product_category_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product-to-category links as the full load writes them, with warehouse keys."""
     wh = warehouse(spark, tables_dir)
     return wh.read("dim_product_category")
 
 
 def load_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale-line facts as the full load writes them (keys through uids, recomputed line totals)."""
     wh = warehouse(spark, tables_dir)
     return wh.read("fact_sales").select(*W.FACT_COLUMNS)
 
@@ -379,36 +399,43 @@ def monthly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows held by the customer, product, category, sale and fact tables after a full load."""
     wh = warehouse(spark, tables_dir)
     return R.table_counts(spark, {n: wh.read(n) for n in R.STAT_TABLES})
 
 
 def held_back_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current sale lines a load cannot use because their sale, customer or product row is missing."""
     c = current(spark, tables_dir)
     return R.held_back_lines(c["branch_sale_item"], c["branch_sale"], c["branch_customer"],
                              c["branch_product"])
 
 
 def cross_branch_uid_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uids carried by current rows of more than one branch, and the branch whose row is loaded."""
     return R.uid_conflicts(current(spark, tables_dir))
 
 
 def empty_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid sale headers without any valid line: no fact represents them and a restore loses them."""
     v = staged(spark, tables_dir, only=("branch_sale", "branch_sale_item")).valid
     return R.empty_sales(v["branch_sale"], v["branch_sale_item"])
 
 
 def weeks_to_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mart weeks per branch touched by lines or sales changed since the mark."""
     v = staged(spark, tables_dir, only=("branch_sale", "branch_sale_item")).valid
     return R.weeks_to_refresh(v["branch_sale_item"], v["branch_sale"], MARK)
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch and sale week: sales, late sales (over a day) and the largest lag in days."""
     s = staged(spark, tables_dir, only=("branch_sale",))
     return R.late_arrivals(s.valid["branch_sale"], s.stored["branch_sale"])
 
 
 def sale_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid sale headers with their total refreshed from their valid lines and restamped."""
     v = staged(spark, tables_dir, only=("branch_sale", "branch_sale_item")).valid
     return R.sale_totals(v["branch_sale"], v["branch_sale_item"], AS_OF)
 
@@ -446,21 +473,25 @@ def delete_restrict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity, revenue and distinct sales per ISO week, branch and product over all facts."""
     wh = warehouse(spark, tables_dir)
     return M.weekly_sales(wh.read("fact_sales"), wh.read("dim_product"))
 
 
 def weekly_branch_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity, revenue and distinct sales per ISO week and branch, counted from the facts."""
     return M.weekly_branch_sales(warehouse(spark, tables_dir).read("fact_sales"))
 
 
 def weekly_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly sales per branch and category through the bridge (a line counts once per linked category)."""
     wh = warehouse(spark, tables_dir)
     return M.weekly_category_sales(wh.read("fact_sales"), wh.read("dim_product_category"),
                                    wh.read("dim_category"))
 
 
 def approx_weekly_sales_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct sales per ISO week and branch (HyperLogLog++, about 1% error)."""
     return M.approx_weekly_sales_count(warehouse(spark, tables_dir).read("fact_sales"))
 
 
@@ -471,6 +502,7 @@ def mart_refresh_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per branch and ISO week from branch lines, facts and the mart, and whether they agree."""
     wh = warehouse(spark, tables_dir)
     v = staged(spark, tables_dir, only=("branch_sale", "branch_sale_item")).valid
     facts = wh.read("fact_sales")
@@ -483,6 +515,7 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restore_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branch 2 restored for 2024-12-30 to 2025-02-02: rows written per branch table."""
     wh = warehouse(spark, tables_dir)
     res = restore_job(spark, wh.root, RESTORE_BRANCH, RESTORE_START, RESTORE_END, AS_OF,
                       fresh_dir(spark, "restore"))
@@ -498,26 +531,32 @@ def _restored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def restore_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restored customers of branch 2: those its selected facts refer to, with new ids."""
     return _restored(spark, tables_dir)["customer"]
 
 
 def restore_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restored products of branch 2, priced from their latest sale in the period."""
     return _restored(spark, tables_dir)["product"]
 
 
 def restore_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restored categories of branch 2: one per name among those linked to restored products."""
     return _restored(spark, tables_dir)["category"]
 
 
 def restore_product_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restored links between restored products and restored categories, keeping original uids."""
     return _restored(spark, tables_dir)["product_category"]
 
 
 def restore_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restored sale headers of branch 2 with original numbers and totals recomputed from their lines."""
     return _restored(spark, tables_dir)["sale"]
 
 
 def restore_sale_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restored sale lines of branch 2, one per selected fact, pointing at restored sales and products."""
     return _restored(spark, tables_dir)["sale_item"]
 
 
@@ -525,12 +564,14 @@ def restore_sale_item(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_categorize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current product filed under the category of its best-priority matching keyword."""
     t = tables(spark, tables_dir)
     products = current_rows(t["branch_product"])
     return prep.categorize(products, t["category_keyword"], SEED)
 
 
 def popularity_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Popularity weight of each current product from keyword matches and price tiers."""
     t = tables(spark, tables_dir)
     return prep.popularity_weight(current_rows(t["branch_product"]), t["category_keyword"])
 
@@ -553,18 +594,21 @@ def weighted_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stratified_thinning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid sales with weekend sales kept with probability 0.7, repeatably per sale uid."""
     sales = staged(spark, tables_dir, only=("branch_sale",)).valid["branch_sale"]
     kept = prep.thin(sales, SEED, 0.7, prep.weekend("sale_date"), "sale_uid")
     return kept.select("sale_uid", "branch_key", "id", "sale_date")
 
 
 def random_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable uniform sample of 1000 valid customers (all of them when fewer)."""
     customers = staged(spark, tables_dir, only=("branch_customer",)).valid["branch_customer"]
     return prep.sample_k(customers.select("branch_key", "id", "customer_uid", "customer_name"),
                          1000, ["branch_key", "id"], SEED)
 
 
 def dedupe_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current sale lines with repeats of a product within a sale dropped (lowest id kept)."""
     lines = current(spark, tables_dir)["branch_sale_item"]
     cols = ["branch_key", "id", "sale_id", "product_id", "quantity", "unit_price", "sale_item_uid"]
     return keep_first(lines.select(*cols), ["branch_key", "sale_id", "product_id"], ["id"]) \
