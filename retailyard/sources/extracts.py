@@ -110,3 +110,26 @@ def changed_since(df: DataFrame, marks: dict[int, datetime] | None,
         conds.append((F.col("branch_key") == F.lit(branch_key)) & (F.col("modified_date") >= since))
     conds.append(~F.col("branch_key").isin(list(marks)))
     return df.where(reduce(lambda a, b: a | b, conds))
+
+
+def read_branch_jdbc(spark: SparkSession, url: str, table: str, branch_key: int,
+                     properties: dict[str, str], num_partitions: int = 8) -> DataFrame:
+    """One table of a live branch database, read over JDBC in parallel.
+
+    The branch's table holds no ``branch_key`` (each branch is its own
+    database), so the key is added as a literal and the columns are cast to
+    the declared extract schema.  The read is split into ``num_partitions``
+    range scans on ``id`` between its current bounds; a filter on
+    ``modified_date`` placed on the result is pushed into the branch's SQL,
+    so an incremental read touches only changed rows on the branch server.
+    """
+    name = table.removeprefix("branch_")
+    bounds = spark.read.jdbc(url, f"(SELECT min(id) AS lo, max(id) AS hi FROM {name}) b",
+                             properties=properties).first()      # one row
+    lo, hi = (bounds[0] or 0), (bounds[1] or 0)
+    rows = spark.read.jdbc(url, name, column="id", lowerBound=int(lo), upperBound=int(hi) + 1,
+                           numPartitions=num_partitions, properties=properties)
+    rows = rows.withColumn("branch_key", F.lit(branch_key))
+    schema = EXTRACT_SCHEMAS[table]
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields
+                         if f.name in rows.columns])
