@@ -152,17 +152,24 @@ def orphans(current: dict[str, DataFrame]) -> DataFrame:
 # --- full validation -----------------------------------------------------------------
 
 
-def _with_unique_flags(df: DataFrame, spec: TableSpec) -> DataFrame:
+def _with_unique_flags(df: DataFrame, spec: TableSpec,
+                       context: DataFrame | None = None) -> DataFrame:
     """Flag rows repeating a unique value of a current row with a lower id.
 
     Only repeated values are collected (grouped with map-side combine), and
     the rows are joined to that list; when it is small AQE broadcasts it, so
-    the table is not shuffled again for this rule.
+    the table is not shuffled again for this rule.  ``context`` holds the
+    current rows to compare with when ``df`` is only part of the table; only
+    its rows sharing a value with ``df`` are read.
     """
     for report_col, cols in spec.unique:
         cols = list(cols)
         first = f"_first_{report_col}"
-        repeated = (df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+        peers = df
+        if context is not None:
+            values = df.select("branch_key", *cols).distinct()
+            peers = context.join(values, ["branch_key", *cols], "left_semi")
+        repeated = (peers.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
                     .groupBy("branch_key", *cols)
                     .agg(F.min("id").alias(first), F.count(F.lit(1)).alias("_n"))
                     .where("_n > 1").drop("_n"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailyard.functions.columns import ts
-from retailyard.model import BRANCH_TABLES, WAREHOUSE_TABLES
+from retailyard.model import BRANCH_TABLES, EXTRACT_SCHEMAS, WAREHOUSE_TABLES
 from retailyard.operators import warehouse as W
 from retailyard.operators.current import current_rows
 from retailyard.operators.quality import Staged, stage
@@ -87,23 +87,28 @@ def quarantine_rows(staged: Staged) -> DataFrame:
 
 
 def load_staged(wh: Warehouse, valid: dict[str, DataFrame], registry: DataFrame,
-                as_of: str | datetime) -> tuple[dict[str, int], int]:
+                as_of: str | datetime,
+                candidates: dict[str, DataFrame] | None = None) -> tuple[dict[str, int], int]:
     """Append what the valid branch rows add to the warehouse.
 
     The six dimensions first, written as concurrent jobs; then, reading their
     keys back, the bridge and the facts, also together.  Returns rows added
     per table and the number of lines held back for a missing dimension row.
+
+    ``candidates`` (by default ``valid``) are the rows that may bring new
+    uids; ``valid`` is also used to look parents up.
     """
+    new = candidates or valid
     dims = {
         "dim_branch": lambda: W.branch_dimension(registry, wh.read("dim_branch"), as_of),
-        "dim_customer": lambda: W.load_dim_customer(valid["branch_customer"], registry,
+        "dim_customer": lambda: W.load_dim_customer(new["branch_customer"], registry,
                                                     wh.read("dim_customer"), as_of),
-        "dim_category": lambda: W.load_dim_category(valid["branch_category"], registry,
+        "dim_category": lambda: W.load_dim_category(new["branch_category"], registry,
                                                     wh.read("dim_category"), as_of),
-        "dim_product": lambda: W.load_dim_product(valid["branch_product"], registry,
+        "dim_product": lambda: W.load_dim_product(new["branch_product"], registry,
                                                   wh.read("dim_product"), as_of),
-        "dim_sale": lambda: W.load_dim_sale(valid["branch_sale"], registry, wh.read("dim_sale")),
-        "dim_date": lambda: W.load_dim_date(valid["branch_sale"], wh.read("dim_date"), as_of),
+        "dim_sale": lambda: W.load_dim_sale(new["branch_sale"], registry, wh.read("dim_sale")),
+        "dim_date": lambda: W.load_dim_date(new["branch_sale"], wh.read("dim_date"), as_of),
     }
     # The dimensions do not depend on each other; the bridge and the facts
     # need their keys, so they follow once all dimensions are written.
@@ -112,24 +117,24 @@ def load_staged(wh: Warehouse, valid: dict[str, DataFrame], registry: DataFrame,
          for name, rows in dims.items()})
     dim_product, dim_category = wh.read("dim_product"), wh.read("dim_category")
     facts = wh.read("fact_sales")
-    args = (valid["branch_sale_item"], valid["branch_sale"], valid["branch_customer"],
+    args = (new["branch_sale_item"], valid["branch_sale"], valid["branch_customer"],
             valid["branch_product"], registry, wh.read("dim_sale"), wh.read("dim_customer"),
             dim_product, facts)
-    candidates = Observation(f"fact_candidates_{uuid.uuid4().hex}")
+    fact_seen = Observation(f"fact_candidates_{uuid.uuid4().hex}")
 
     def bridge() -> int:
-        return append(W.load_bridge(valid["branch_product_category"], valid["branch_product"],
+        return append(W.load_bridge(new["branch_product_category"], valid["branch_product"],
                                     valid["branch_category"], registry, dim_product, dim_category,
                                     wh.read("dim_product_category"), as_of),
                       wh.path("dim_product_category"))
 
     def fact_rows() -> int:
-        return append(W.load_fact_sales(*args, as_of, candidates=candidates), wh.path("fact_sales"),
+        return append(W.load_fact_sales(*args, as_of, candidates=fact_seen), wh.path("fact_sales"),
                       partition_by=[FACT_PARTITION], sort_within=["branch_key", "sale_date"])
 
     added.update(run_together({"dim_product_category": bridge, "fact_sales": fact_rows}))
-    held = observed_count(candidates, lambda: W.fact_candidates(
-        valid["branch_sale_item"], registry, facts).count()) - added["fact_sales"]
+    held = observed_count(fact_seen, lambda: W.fact_candidates(
+        new["branch_sale_item"], registry, facts).count()) - added["fact_sales"]
     return added, held
 
 
@@ -223,37 +228,96 @@ def merge_snapshot(snapshot: DataFrame | None, changed: DataFrame) -> DataFrame:
 def incremental_run(spark: SparkSession, extracts: dict[str, DataFrame], root: str,
                     as_of: str | datetime, lookback: timedelta = timedelta(days=2),
                     set_aside: bool = True, label: str | None = None) -> LoadResult:
-    """One incremental load: read changes since the stored marks, merge, load.
+    """One incremental load: read changes since the stored marks, stage, load.
 
-    The marks are read from the last completed run and written only after the
-    load is written, so a stopped run is simply run again.
+    The rows read are appended to the branch change log.  The first run (or a
+    run after the registry changed) stages everything; later runs re-judge
+    only the keys the changes can affect (see
+    :mod:`retailyard.plans.incremental`).  Marks and judged state are written
+    only after the load, so a stopped run is simply run again.
     """
+    from retailyard.plans import incremental as I
+
     prepare(spark)
     wh = Warehouse(spark, root)
+    registry = extracts["branch_registry"]
     marks_df = latest_version(spark, wh.path("_marks"))
-    marks: dict[str, dict[int, datetime]] = {}
+    marks: dict[str, dict[int, str]] = {}
     if marks_df is not None:
         text = marks_df.select("table_name", "branch_key",
                                F.date_format("mark", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("mark"))
         for r in text.collect():          # one row per table and branch
             if r["mark"] is not None:
                 marks.setdefault(r["table_name"], {})[int(r["branch_key"])] = r["mark"]
-    # The branch snapshot is the log of every change read so far; its
-    # current rows are resolved when staged, so a run appends only what it
-    # read instead of rewriting the snapshot.  Tables are read concurrently.
+    # Tables are read concurrently; the log keeps every change read.
     changed = {t: changed_since(extracts[t], marks.get(t), int(lookback.total_seconds()))
                for t in BRANCH_TABLES}
-    run_together({t: (lambda t=t: append(changed[t], wh.path(f"_changes/{t}")))
-                  for t in BRANCH_TABLES})
-    snapshot = {t: spark.read.schema(changed[t].schema).parquet(wh.path(f"_changes/{t}"))
-                for t in BRANCH_TABLES}
-    tables = dict(snapshot, branch_registry=extracts["branch_registry"])
-    result = load_warehouse(spark, tables, root, as_of, set_aside=set_aside, label=label)
-    write_version(compute_marks({t: current_rows(df) for t, df in snapshot.items()}),
-                  wh.path("_marks"))
+    run_id = uuid.uuid4().hex[:12]
+    read_dir = wh.path(f"_changes/run={run_id}")
+    run_together({t: (lambda t=t: append(changed[t], f"{read_dir}/{t}")) for t in BRANCH_TABLES})
+    changed = {t: spark.read.schema(changed[t].schema).parquet(f"{read_dir}/{t}")
+               for t in BRANCH_TABLES}
+
+    state = I.load_state(spark, root, registry)
+    if state is None:
+        log = {t: spark.read.schema(EXTRACT_SCHEMAS[t]).parquet(wh.path("_changes/*/" + t))
+               .select(*EXTRACT_SCHEMAS[t].fieldNames()) for t in BRANCH_TABLES}
+        result = load_warehouse(spark, dict(log, branch_registry=registry), root, as_of,
+                                set_aside=set_aside, label=label)
+        judged = {t: spark.read.parquet(f"{result.staged_dir}/judged/{t}") for t in BRANCH_TABLES}
+        lines = judged["branch_sale_item"]
+    else:
+        staged_dir = wh.path(f"_staging/run={run_id}")
+        writer = writer_to(spark, f"{staged_dir}/judged")
+        judged, candidates, valid, affected = I.stage_changes(
+            spark, state, changed, writer, I.keep_as(spark, staged_dir))
+        rejected = sum(writer.rejected.values())
+        if rejected and not set_aside:
+            raise DataQualityError(f"{rejected} current branch rows break data-quality rules")
+        if rejected:
+            bad = {t: df.join(affected[t], I.KEYS, "left_semi")
+                   .where(F.size("_violations") > 0).withColumnRenamed("_violations", "violations")
+                   for t, df in judged.items()}
+            append(quarantine_rows(Staged({}, {}, bad)), f"{staged_dir}/quarantine")
+        added, held = load_staged(wh, valid, registry, as_of, candidates=candidates)
+        result = LoadResult(run_id, added, held, rejected, staged_dir)
+        _log_run(wh, result, label or run_id, as_of)
+        held_before = latest_version(spark, wh.path("_state/held_back"))
+        recheck = affected["branch_sale_item"]
+        if held_before is not None:
+            recheck = recheck.unionByName(held_before.select(*I.KEYS)).distinct()
+        lines = judged["branch_sale_item"].join(recheck, I.KEYS, "left_semi")
+    plain = {t: judged[t].drop("_violations") for t in BRANCH_TABLES}
+    held = held_back_lines(lines.drop("_violations"), plain["branch_sale"],
+                           plain["branch_customer"], plain["branch_product"])
+    held_path = write_version(held, wh.path("_state/held_back"))
+    I.save_state(spark, root, judged, registry)
+    write_version(next_marks(marks_df, changed, spark.read.parquet(held_path)), wh.path("_marks"))
     return result
 
 
+def next_marks(previous: DataFrame | None, changed: dict[str, DataFrame],
+               held: DataFrame) -> DataFrame:
+    """Marks after a run: the latest change stamp seen per table and branch
+    (the previous one or this run's newest), and for sale lines never past
+    the earliest line still held back."""
+    frames = []
+    for t in BRANCH_TABLES:
+        frames.append(changed[t].groupBy("branch_key").agg(F.max("modified_date").alias("latest"))
+                      .select(F.lit(t).alias("table_name"), "branch_key", "latest"))
+    latest = frames[0]
+    for f in frames[1:]:
+        latest = latest.unionByName(f)
+    if previous is not None:
+        latest = latest.unionByName(previous.select("table_name", "branch_key", "latest"))
+    latest = latest.groupBy("table_name", "branch_key").agg(F.max("latest").alias("latest"))
+    first_held = (held.groupBy("branch_key").agg(F.min("modified_date").alias("held"))
+                  .withColumn("table_name", F.lit("branch_sale_item")))
+    return (latest.join(first_held, ["table_name", "branch_key"], "left")
+            .withColumn("mark", F.least("latest", "held"))
+            .select("table_name", "branch_key", "latest", "mark"))
+
+
 def completed_labels(wh: Warehouse) -> set[str]:
     log = wh.read("_runs")
     if log is None:
