@@ -254,17 +254,21 @@ def incremental_run(spark: SparkSession, extracts: dict[str, DataFrame], root: s
                for t in BRANCH_TABLES}
     run_id = uuid.uuid4().hex[:12]
     read_dir = wh.path(f"_changes/run={run_id}")
-    run_together({t: (lambda t=t: append(changed[t], f"{read_dir}/{t}")) for t in BRANCH_TABLES})
+    read = run_together({t: (lambda t=t: append(changed[t], f"{read_dir}/{t}"))
+                         for t in BRANCH_TABLES})
     changed = {t: spark.read.schema(changed[t].schema).parquet(f"{read_dir}/{t}")
                for t in BRANCH_TABLES}
 
     state = I.load_state(spark, root, registry)
+    if state is not None and not I.worth_it(state, sum(read.values())):
+        state = None
     if state is None:
         log = {t: spark.read.schema(EXTRACT_SCHEMAS[t]).parquet(wh.path("_changes/*/" + t))
                .select(*EXTRACT_SCHEMAS[t].fieldNames()) for t in BRANCH_TABLES}
         result = load_warehouse(spark, dict(log, branch_registry=registry), root, as_of,
                                 set_aside=set_aside, label=label)
-        judged = {t: spark.read.parquet(f"{result.staged_dir}/judged/{t}") for t in BRANCH_TABLES}
+        judged_dir = f"{result.staged_dir}/judged"
+        judged = {t: spark.read.parquet(f"{judged_dir}/{t}") for t in BRANCH_TABLES}
         lines = judged["branch_sale_item"]
     else:
         staged_dir = wh.path(f"_staging/run={run_id}")
@@ -286,12 +290,17 @@ def incremental_run(spark: SparkSession, extracts: dict[str, DataFrame], root: s
         recheck = affected["branch_sale_item"]
         if held_before is not None:
             recheck = recheck.unionByName(held_before.select(*I.KEYS)).distinct()
+        # The new judged state: unaffected rows as they were, affected ones anew.
+        judged_dir = f"{staged_dir}/state"
+        run_together({t: (lambda t=t: judged[t].write.parquet(f"{judged_dir}/{t}"))
+                      for t in BRANCH_TABLES})
+        judged = {t: spark.read.parquet(f"{judged_dir}/{t}") for t in BRANCH_TABLES}
         lines = judged["branch_sale_item"].join(recheck, I.KEYS, "left_semi")
     plain = {t: judged[t].drop("_violations") for t in BRANCH_TABLES}
     held = held_back_lines(lines.drop("_violations"), plain["branch_sale"],
                            plain["branch_customer"], plain["branch_product"])
     held_path = write_version(held, wh.path("_state/held_back"))
-    I.save_state(spark, root, judged, registry)
+    I.save_state(spark, root, judged_dir, registry)
     write_version(next_marks(marks_df, changed, spark.read.parquet(held_path)), wh.path("_marks"))
     return result
 

@@ -96,7 +96,10 @@ def test_load_stops_on_bad_rows_unless_set_aside(spark):
                          jobs.AS_OF)
 
 
-def test_incremental_equals_full(spark):
+@pytest.mark.parametrize("share", [0.0, 1.0], ids=["full-restage", "affected-keys"])
+def test_incremental_equals_full(spark, monkeypatch, share):
+    from retailyard.plans import incremental
+    monkeypatch.setattr(incremental, "AFFECTED_SHARE_LIMIT", share)
     out = {(r["table_name"], r["run"]): r["rows_added"]
            for r in jobs.incremental_load(spark, SMALL).collect()}
     assert all(out[(t, 3)] == 0 for t in L.WAREHOUSE_TABLES)
