@@ -259,9 +259,7 @@ def incremental_run(spark: SparkSession, extracts: dict[str, DataFrame], root: s
     changed = {t: spark.read.schema(changed[t].schema).parquet(f"{read_dir}/{t}")
                for t in BRANCH_TABLES}
 
-    state = I.load_state(spark, root, registry)
-    if state is not None and not I.worth_it(state, sum(read.values())):
-        state = None
+    state = I.load_state(spark, root, registry, sum(read.values()))
     if state is None:
         log = {t: spark.read.schema(EXTRACT_SCHEMAS[t]).parquet(wh.path("_changes/*/" + t))
                .select(*EXTRACT_SCHEMAS[t].fieldNames()) for t in BRANCH_TABLES}

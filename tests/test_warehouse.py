@@ -100,6 +100,7 @@ def test_load_stops_on_bad_rows_unless_set_aside(spark):
 def test_incremental_equals_full(spark, monkeypatch, share):
     from retailyard.plans import incremental
     monkeypatch.setattr(incremental, "AFFECTED_SHARE_LIMIT", share)
+    monkeypatch.setattr(incremental, "AFFECTED_MIN_HISTORY", 0)
     out = {(r["table_name"], r["run"]): r["rows_added"]
            for r in jobs.incremental_load(spark, SMALL).collect()}
     assert all(out[(t, 3)] == 0 for t in L.WAREHOUSE_TABLES)
