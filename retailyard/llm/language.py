@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import re
-import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -21,9 +20,7 @@ from pyspark.sql import functions as F
 
 from retailyard.llm.tables import table
 
-#: Number signs such as fractions, which regular expressions count among the letters.
-SIGNS = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
-WORD = re.compile(rf"[^\W\d_{SIGNS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 TRAINING_TEXTS = 4_000
 MODEL_WORDS = 40_000
@@ -138,7 +135,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 words = WORD.findall(text.as_py().lower()) if text.is_valid and model.languages else ()
                 if len(scores) > CACHED_WORDS:
                     scores = Scores(model)
-                if not words:
+                if not any(map(str.isalpha, words)):  # signs such as fractions are found as words too
                     found.append((UNKNOWN, 0.0))
                     continue
                 rows = Counter(map(scores.__getitem__, words))
