@@ -27,7 +27,9 @@ def fits_decimal(c: str | Column, precision: int) -> Column:
     Compares magnitudes instead of casting, since a failed cast raises under
     ANSI mode.
     """
-    limit = F.lit(_DECIMAL_LIMITS[precision]).cast("decimal(38,0)")
+    # The narrowest type for the limit: a wider one would leave no room for the
+    # cents in the common type, and the comparison would round them away.
+    limit = F.lit(_DECIMAL_LIMITS[precision]).cast(f"decimal({precision - 1},0)")
     return F.abs(col_or_expr(c)) < limit
 
 
