@@ -188,33 +188,6 @@ def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], root: str,
 # --- incremental ---------------------------------------------------------------------
 
 
-MARKS_SCHEMA = "table_name string, branch_key bigint, latest timestamp, mark timestamp"
-
-
-def compute_marks(snapshot: dict[str, DataFrame]) -> DataFrame:
-    """Per table and branch: latest change stamp seen, and the mark to resume from.
-
-    For sale lines the mark never passes the earliest held-back line, so that
-    line is read again by the next run.
-    """
-    frames = []
-    held = held_back_lines(snapshot["branch_sale_item"], snapshot["branch_sale"],
-                           snapshot["branch_customer"], snapshot["branch_product"])
-    first_held = held.groupBy("branch_key").agg(F.min("modified_date").alias("held"))
-    for t in BRANCH_TABLES:
-        latest = snapshot[t].groupBy("branch_key").agg(F.max("modified_date").alias("latest"))
-        if t == "branch_sale_item":
-            latest = (latest.join(first_held, "branch_key", "left")
-                      .withColumn("mark", F.least("latest", "held")).drop("held"))
-        else:
-            latest = latest.withColumn("mark", F.col("latest"))
-        frames.append(latest.select(F.lit(t).alias("table_name"), "branch_key", "latest", "mark"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def merge_snapshot(snapshot: DataFrame | None, changed: DataFrame) -> DataFrame:
     """Upsert changed rows into a branch snapshot by (branch_key, id).
 
@@ -228,13 +201,17 @@ def merge_snapshot(snapshot: DataFrame | None, changed: DataFrame) -> DataFrame:
 def incremental_run(spark: SparkSession, extracts: dict[str, DataFrame], root: str,
                     as_of: str | datetime, lookback: timedelta = timedelta(days=2),
                     set_aside: bool = True, label: str | None = None) -> LoadResult:
-    """One incremental load: read changes since the stored marks, stage, load.
-
-    The rows read are appended to the branch change log.  The first run (or a
-    run after the registry changed) stages everything; later runs re-judge
-    only the keys the changes can affect (see
-    :mod:`retailyard.plans.incremental`).  Marks and judged state are written
-    only after the load, so a stopped run is simply run again.
+    """One incremental load: read what changed since the last run, stage, load.
+
+    Each branch is read from the latest change stamp seen, less an overlap;
+    rows of the overlap that are stored already are no changes.  Lines held
+    back for a missing parent are kept, and load once the parent arrives, so
+    no source is read again for them.  The rows read are appended to the
+    branch change log.  The first run (or a run after the registry changed)
+    stages everything; later runs re-judge only the keys the changes can
+    affect (see :mod:`retailyard.plans.incremental`), and a run without
+    changes stops there.  Marks and judged state are written only after the
+    load, so a stopped run is simply run again.
     """
     from retailyard.plans import incremental as I
 
@@ -245,13 +222,17 @@ def incremental_run(spark: SparkSession, extracts: dict[str, DataFrame], root: s
     marks: dict[str, dict[int, str]] = {}
     if marks_df is not None:
         text = marks_df.select("table_name", "branch_key",
-                               F.date_format("mark", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("mark"))
+                               F.date_format("latest", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("mark"))
         for r in text.collect():          # one row per table and branch
             if r["mark"] is not None:
                 marks.setdefault(r["table_name"], {})[int(r["branch_key"])] = r["mark"]
+    overlap = int(lookback.total_seconds())
+    changed = {t: changed_since(extracts[t], marks.get(t), overlap) for t in BRANCH_TABLES}
+    state = I.load_state(spark, root, registry)
+    if state is not None:
+        changed = {t: df.subtract(changed_since(state[t].select(*df.columns), marks.get(t), overlap))
+                   for t, df in changed.items()}
     # Tables are read concurrently; the log keeps every change read.
-    changed = {t: changed_since(extracts[t], marks.get(t), int(lookback.total_seconds()))
-               for t in BRANCH_TABLES}
     run_id = uuid.uuid4().hex[:12]
     read_dir = wh.path(f"_changes/run={run_id}")
     read = run_together({t: (lambda t=t: append(changed[t], f"{read_dir}/{t}"))
@@ -259,7 +240,11 @@ def incremental_run(spark: SparkSession, extracts: dict[str, DataFrame], root: s
     changed = {t: spark.read.schema(changed[t].schema).parquet(f"{read_dir}/{t}")
                for t in BRANCH_TABLES}
 
-    state = I.load_state(spark, root, registry, sum(read.values()))
+    if state is not None and not any(read.values()):
+        held = latest_version(spark, wh.path("_state/held_back")).count()
+        result = LoadResult(run_id, dict.fromkeys(WAREHOUSE_TABLES, 0), held, 0, read_dir)
+        _log_run(wh, result, label or run_id, as_of)
+        return result
     if state is None:
         log = {t: spark.read.schema(EXTRACT_SCHEMAS[t]).parquet(wh.path("_changes/*/" + t))
                .select(*EXTRACT_SCHEMAS[t].fieldNames()) for t in BRANCH_TABLES}

@@ -46,16 +46,15 @@ def test_keyword_categorize_matches_brute_force(spark):
             assert (row["matched_keyword"], row["priority"], row["category_name"]) == want
 
 
-def test_keyword_paths_agree(spark, monkeypatch):
+def test_keyword_matches_are_all_substrings(spark):
     t = jobs.tables(spark, SMALL)
     items = spark.createDataFrame(ODD_NAMES, "branch_key long, id long, product_name string, x string")
     items = items.unionByName(current_rows(t["branch_product"]).select(
         "branch_key", "id", "product_name", F.lit(None).cast("string").alias("x")))
     rules = t["category_keyword"]
-    small = normalise(prep.keyword_matches(items, ["branch_key", "id"], "product_name", rules).collect())
-    monkeypatch.setattr(prep, "RULE_BROADCAST_LIMIT", 0)
-    large = normalise(prep.keyword_matches(items, ["branch_key", "id"], "product_name", rules).collect())
-    assert small == large and small
+    found = normalise(prep.keyword_matches(items, ["branch_key", "id"], "product_name", rules).collect())
+    every = items.join(rules, F.lower("product_name").contains(F.lower("keyword")))
+    assert found and found == normalise(every.select("branch_key", "id", *rules.columns).collect())
 
 
 def test_weighted_sample(spark):

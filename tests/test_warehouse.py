@@ -96,20 +96,21 @@ def test_load_stops_on_bad_rows_unless_set_aside(spark):
                          jobs.AS_OF)
 
 
-@pytest.mark.parametrize("share", [0.0, 1.0], ids=["full-restage", "affected-keys"])
-def test_incremental_equals_full(spark, monkeypatch, share):
-    from retailyard.plans import incremental
-    monkeypatch.setattr(incremental, "AFFECTED_SHARE_LIMIT", share)
-    monkeypatch.setattr(incremental, "AFFECTED_MIN_HISTORY", 0)
-    out = {(r["table_name"], r["run"]): r["rows_added"]
-           for r in jobs.incremental_load(spark, SMALL).collect()}
-    assert all(out[(t, 3)] == 0 for t in L.WAREHOUSE_TABLES)
-    full = dict(duck(S.ROWS_ADDED_SQL, SMALL))
+def test_incremental_runs_read_only_what_changed(spark):
     t = jobs.tables(spark, SMALL)
-    run1 = L.load_warehouse(spark, changed_before(t, jobs.MARK), fresh_dir(spark, "test-inc"),
-                            jobs.MARK, set_aside=True)
+    root = fresh_dir(spark, "test-inc")
+    first = L.incremental_run(spark, changed_before(t, jobs.MARK), root, jobs.MARK)
+    second = L.incremental_run(spark, t, root, jobs.AS_OF)
+    third = L.incremental_run(spark, t, root, jobs.AS_OF)
+    full = dict(duck(S.ROWS_ADDED_SQL, SMALL))
     for table in L.WAREHOUSE_TABLES:
-        assert run1.rows_added[table] + out[(table, 2)] == full[table], table
+        assert first.rows_added[table] + second.rows_added[table] == full[table], table
+        assert third.rows_added[table] == 0, table
+    # Some lines never get a sale, so these would be read again and again if the mark waited for them.
+    assert third.held_back > 0
+    read = spark.read.parquet(f"{root}/_changes/run={second.run_id}/branch_sale_item")
+    assert read.count() > 0 and read.where("modified_date < '2025-06-01'").count() == 0
+    assert spark.read.parquet(f"{root}/_changes/run={third.run_id}/branch_sale_item").count() == 0
 
 
 def test_mart_refresh_replaces_only_its_weeks(spark):
