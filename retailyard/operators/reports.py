@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailyard.functions.columns import iso_week_key, line_amount, ts
+from retailyard.functions.columns import fits_decimal, iso_week_key, line_amount, ts
 from retailyard.model import TABLES
 from retailyard.operators.current import keep_first
 
@@ -79,6 +79,35 @@ def weeks_to_refresh(lines: DataFrame, sales: DataFrame, mark: str | datetime) -
             .groupBy("branch_key", "week_key").agg(F.count(F.lit(1)).alias("changed_lines")))
 
 
+def weekly_discounts(lines: DataFrame, sales: DataFrame, stored_products: DataFrame) -> DataFrame:
+    """List revenue, paid revenue and discounts per branch and ISO week of the sale.
+
+    A line's list price is that of the latest stored product version not after
+    the sale; sales before the first version take its price.  Versions without
+    a usable price don't count.  Markups never offset discounts.
+    """
+    versions = (stored_products.where((F.col("price") >= 0) & fits_decimal("price", 12))
+                .groupBy("branch_key", F.col("id").alias("product_id"), "modified_date")
+                .agg(F.max("price").alias("list_price")))
+    order = Window.partitionBy("branch_key", "product_id").orderBy("modified_date")
+    prices = versions.select(
+        "branch_key", "product_id", "list_price",
+        F.when(F.row_number().over(order) > 1, F.col("modified_date")).alias("since"),
+        F.lead("modified_date").over(order).alias("until"))
+    sold = lines_with_sales(lines, sales)
+    in_force = ((F.col("since").isNull() | (F.col("sale_date") >= F.col("since")))
+                & (F.col("until").isNull() | (F.col("sale_date") < F.col("until"))))
+    off = F.col("list_price") - F.col("unit_price")
+    amount = F.col("quantity").cast("decimal(10,0)")
+    return (sold.join(prices, ["branch_key", "product_id"]).where(in_force)
+            .groupBy("branch_key", iso_week_key("sale_date").alias("week_key")).agg(
+                F.count("*").alias("line_count"),
+                F.sum(amount * F.col("list_price")).cast("decimal(28,2)").alias("list_revenue"),
+                F.sum(line_amount()).cast("decimal(18,2)").alias("paid_revenue"),
+                F.count(F.when(off > 0, True)).alias("discounted_lines"),
+                F.sum(amount * F.greatest(off, F.lit(0))).cast("decimal(28,2)").alias("discount_total")))
+
+
 def late_arrivals(sales: DataFrame, stored_sales: DataFrame) -> DataFrame:
     """(branch_key, week_key, sales, late_sales, max_lag_days) per sale week.
 

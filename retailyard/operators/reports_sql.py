@@ -57,6 +57,22 @@ WHERE l.modified_date >= TIMESTAMPTZ '2025-07-01 00:00:00+00'
    OR s.modified_date >= TIMESTAMPTZ '2025-07-01 00:00:00+00'
 GROUP BY 1, 2"""
 
+WEEKLY_DISCOUNTS_SQL = _with_valid("branch_sale", "branch_sale_item") + f"""
+, usable AS (SELECT branch_key, id, modified_date, price FROM branch_product
+             WHERE price >= 0 AND price < 10000000000)
+, priced AS (SELECT l.branch_key, s.sale_date, l.quantity, l.unit_price, coalesce(
+                 (SELECT arg_max(p.price, p.modified_date) FROM usable p WHERE p.branch_key = l.branch_key
+                  AND p.id = l.product_id AND p.modified_date <= s.sale_date),
+                 (SELECT arg_min(p.price, p.modified_date) FROM usable p WHERE p.branch_key = l.branch_key
+                  AND p.id = l.product_id)) AS list_price
+             FROM valid_branch_sale_item l JOIN valid_branch_sale s
+               ON s.branch_key = l.branch_key AND s.id = l.sale_id)
+SELECT branch_key, {iso_week("sale_date")} AS week_key, count(*) AS line_count,
+       sum(quantity * list_price) AS list_revenue, sum(quantity * unit_price) AS paid_revenue,
+       count(*) FILTER (WHERE unit_price < list_price) AS discounted_lines,
+       sum(quantity * greatest(list_price - unit_price, 0)) AS discount_total
+FROM priced GROUP BY 1, 2"""
+
 LATE_ARRIVALS_SQL = _with_valid("branch_sale") + f"""
 , arrival AS (SELECT branch_key, id, min(modified_date) AS a FROM branch_sale GROUP BY 1, 2)
 , lag AS (SELECT s.branch_key, {iso_week("s.sale_date")} AS week_key,

@@ -12,7 +12,6 @@ Fixed run parameters used throughout: loads are stamped
 
 from __future__ import annotations
 
-import os
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,22 +80,18 @@ def staged(spark: SparkSession, tables_dir: str, before: str | None = None,
 _WAREHOUSES: dict[tuple, str] = {}
 
 
-def _fingerprint(tables_dir: str) -> tuple:
-    out = []
-    for name in sorted(EXTRACT_SCHEMAS):
-        path = X.table_path(tables_dir, name)
-        try:
-            st = os.stat(path)
-            out.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            out.append((name, None, None))
-    return tuple(out)
+def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
+    """Changes whenever a file of the extracts does; Spark lists the files, so any store will do."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([X.table_path(tables_dir, name) for name in EXTRACT_SCHEMAS]))
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.bit_xor(
+        F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 def warehouse(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> L.Warehouse:
     """The warehouse a full load of ``tables_dir`` produces, built once per
     input and reused by the reports that read it."""
-    key = (os.path.abspath(tables_dir), as_of, _fingerprint(tables_dir))
+    key = (tables_dir, as_of, _fingerprint(spark, tables_dir))
     root = _WAREHOUSES.get(key)
     if root is None or L.Warehouse(spark, root).read("fact_sales") is None:
         root = fresh_dir(spark, "warehouse")
@@ -180,13 +175,19 @@ def branch_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.branch_union(per_branch, registry)
 
 
+def _report_added(spark: SparkSession, path: str, added: list[int]) -> None:
+    """Store how many rows each batch added to a table."""
+    spark.createDataFrame(list(enumerate(added, 1)), "batch int, rows_added long").coalesce(1).write.parquet(path)
+
+
 def append_only_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two appends of the sales extract, split at 2025-01-01, tagged with their batch."""
     sales = tables(spark, tables_dir)["branch_sale"]
     path = f"{fresh_dir(spark, 'append')}/sales"
     cut = ts("2025-01-01 00:00:00")
-    append(sales.where(F.col("modified_date") < cut).withColumn("batch", F.lit(1)), path)
-    append(sales.where(F.col("modified_date") >= cut).withColumn("batch", F.lit(2)), path)
+    added = [append(sales.where(part).withColumn("batch", F.lit(batch)), path)
+             for batch, part in ((1, F.col("modified_date") < cut), (2, F.col("modified_date") >= cut))]
+    _report_added(spark, f"{path}-added", added)
     return spark.read.parquet(path)
 
 
@@ -203,14 +204,22 @@ def insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
                               ["branch_key", "id"])
     path = f"{root}/batch"
     kept.write.parquet(path)
-    append(spark.read.parquet(path), f"{root}/target")
+    _report_added(spark, f"{path}-added", [append(spark.read.parquet(path), f"{root}/target")])
     return spark.read.parquet(path).select(*EXTRACT_SCHEMAS["branch_product"].fieldNames())
 
 
 def insert_returning(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New ids for branch 1's sale headers, for re-pointing their lines."""
-    sales = current(spark, tables_dir)["branch_sale"].where(F.col("branch_key") == 1)
-    return number_rows(sales, "sale_uid", "new_id").select("sale_uid", "new_id")
+    """New ids for branch 1's sale headers; their lines are stored beside them, pointing at the new ids."""
+    c = current(spark, tables_dir)
+    root = fresh_dir(spark, "insert_returning")
+    sales = c["branch_sale"].where(F.col("branch_key") == 1)
+    number_rows(sales, "sale_uid", "new_id").select("sale_uid", "new_id").write.parquet(f"{root}/ids")
+    ids = spark.read.parquet(f"{root}/ids")
+    moved = sales.join(ids, "sale_uid").select("branch_key", F.col("id").alias("sale_id"), "new_id")
+    lines = c["branch_sale_item"]
+    (lines.join(moved, ["branch_key", "sale_id"]).withColumn("sale_id", F.col("new_id"))
+     .select(*lines.columns).write.parquet(f"{root}/lines"))
+    return ids
 
 
 def incremental_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,7 +381,7 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full load into an empty warehouse; rows added per warehouse table."""
     root = fresh_dir(spark, "warehouse")
     result = L.load_warehouse(spark, tables(spark, tables_dir), root, AS_OF, set_aside=True)
-    _WAREHOUSES[(os.path.abspath(tables_dir), AS_OF, _fingerprint(tables_dir))] = root
+    _WAREHOUSES[(tables_dir, AS_OF, _fingerprint(spark, tables_dir))] = root
     return result.report(spark)
 
 
@@ -435,24 +444,37 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sale_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid sale headers with their total refreshed from their valid lines and restamped."""
+    """Valid sale headers with their total refreshed from their valid lines and restamped,
+    written as a new snapshot."""
+    v = staged(spark, tables_dir, only=("branch_sale", "branch_sale_item")).valid
+    totals = R.sale_totals(v["branch_sale"], v["branch_sale_item"], AS_OF)
+    return spark.read.parquet(write_version(totals, f"{fresh_dir(spark, 'sale_totals')}/branch_sale"))
+
+
+def weekly_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the prices paid depart from the list prices in force, per branch and ISO week."""
     v = staged(spark, tables_dir, only=("branch_sale", "branch_sale_item")).valid
-    return R.sale_totals(v["branch_sale"], v["branch_sale_item"], AS_OF)
+    return R.weekly_discounts(v["branch_sale_item"], v["branch_sale"],
+                              tables(spark, tables_dir)["branch_product"])
 
 
 def delete_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Branch 1's January 2023 sales, and branch 3's unsold zero-price products,
-    removed with their lines and category links."""
+    removed with their lines and category links; the remaining rows are written as a new snapshot."""
     c = current(spark, tables_dir)
     day = F.to_date("sale_date")
     sales = c["branch_sale"].where((F.col("branch_key") == 1) & (day >= F.lit(date(2023, 1, 1)))
                                    & (day <= F.lit(date(2023, 1, 31))))
     sold = c["branch_sale_item"].where(F.col("branch_key") == 3).select(
-        "branch_key", F.col("product_id").alias("id"))
+        "branch_key", F.col("product_id").alias("id")).distinct()
     products = (c["branch_product"].where((F.col("branch_key") == 3) & (F.col("price") == 0))
                 .join(sold, ["branch_key", "id"], "left_anti"))
     result = cascade_delete(c, {"branch_sale": sales, "branch_product": products})
-    return result.removed
+    root = fresh_dir(spark, "delete_cascade")
+    result.removed.write.parquet(f"{root}/removed")
+    for table, rows in result.remaining.items():
+        write_version(rows, f"{root}/{table}")
+    return spark.read.parquet(f"{root}/removed")
 
 
 def delete_restrict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -522,6 +544,13 @@ def restore_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return res.report(spark)
 
 
+def restore_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the restore of branch 2 could not bring back: estimated list prices and lost sales."""
+    out = fresh_dir(spark, "restore")
+    restore_job(spark, warehouse(spark, tables_dir).root, RESTORE_BRANCH, RESTORE_START, RESTORE_END, AS_OF, out)
+    return spark.read.parquet(f"{out}/report")
+
+
 def _restored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     wh = warehouse(spark, tables_dir)
     name = (wh.read("dim_branch").where(F.col("branch_key") == RESTORE_BRANCH)

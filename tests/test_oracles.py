@@ -22,6 +22,7 @@ CASES = {
     "empty_sales": (jobs.empty_sales, R.EMPTY_SALES_SQL),
     "sale_totals": (jobs.sale_totals, R.SALE_TOTALS_SQL),
     "weeks_to_refresh": (jobs.weeks_to_refresh, R.WEEKS_TO_REFRESH_SQL),
+    "weekly_discounts": (jobs.weekly_discounts, R.WEEKLY_DISCOUNTS_SQL),
     "late_arrivals": (jobs.late_arrivals, R.LATE_ARRIVALS_SQL),
     "cross_branch_uid_conflicts": (jobs.cross_branch_uid_conflicts,
                                    R.CROSS_BRANCH_UID_CONFLICTS_SQL),

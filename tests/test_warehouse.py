@@ -165,3 +165,36 @@ def test_approx_sales_within_bound(spark):
     assert set(exact) == set(approx)
     for k, v in exact.items():
         assert abs(approx[k] - v) <= 0.05 * v
+
+
+def test_restore_report(spark):
+    report = jobs.restore_report(spark, SMALL)
+    wh = jobs.warehouse(spark, SMALL)
+    facts = wh.read("fact_sales")
+    sold = facts.where((F.col("branch_key") == 2) & F.to_date("sale_date").between(jobs.RESTORE_START, jobs.RESTORE_END))
+    prices = report.where("finding = 'estimated_price'")
+    assert prices.count() == sold.select("product_key").distinct().count() > 0
+    assert prices.where("price between lowest_price and highest_price and priced_at is not null").count() == prices.count()
+    with_facts = {r[0] for r in facts.select("sale_uid").distinct().collect()}
+    of_branch = {r[0] for r in wh.read("dim_sale").where("source_system = 'filial_east'").select("sale_uid").collect()}
+    assert {r["uid"] for r in report.where("finding = 'lost_sale'").collect()} == of_branch - with_facts
+
+
+def test_writes_leave_their_results(spark):
+    """What each job stores beside the rows that it returns."""
+    def beside(df, name):
+        return spark.read.parquet(df.inputFiles()[0].rpartition("/")[0].rpartition("/")[0] + "/" + name)
+
+    current = jobs.current(spark, SMALL)
+    sales = jobs.append_only_sink(spark, SMALL)
+    assert normalise(beside(sales, "sales-added").collect()) == normalise(sales.groupBy("batch").count().collect())
+    added = jobs.insert_ignore(spark, SMALL)
+    assert beside(added, "batch-added").first()["rows_added"] == added.count()
+    ids = jobs.insert_returning(spark, SMALL)
+    old = current["branch_sale"].where("branch_key = 1").select("sale_uid", F.col("id").alias("sale_id"))
+    lines = current["branch_sale_item"].where("branch_key = 1").join(old, "sale_id").select("sale_item_uid", "sale_uid")
+    moved = beside(ids, "lines").join(ids, F.col("sale_id") == F.col("new_id")).select("sale_item_uid", "sale_uid")
+    assert normalise(moved.collect()) == normalise(lines.collect())
+    gone = jobs.delete_cascade(spark, SMALL)
+    left = beside(gone, "branch_sale_item/v=1")
+    assert left.count() + gone.where("table_name = 'branch_sale_item'").count() == current["branch_sale_item"].count()
