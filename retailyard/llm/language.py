@@ -8,7 +8,6 @@ all words of the text wins.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
@@ -130,19 +129,23 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         model = shared.value
         scores = Scores(model)
         for batch in batches:
-            found = []
+            if len(scores) > CACHED_WORDS:
+                scores = Scores(model)
+            texts = []
             for text in batch.column("text"):
                 words = WORD.findall(text.as_py().lower()) if text.is_valid and model.languages else ()
-                if len(scores) > CACHED_WORDS:
-                    scores = Scores(model)
-                if not any(map(str.isalpha, words)):  # signs such as fractions are found as words too
+                # Signs such as fractions are found as words too.
+                texts.append(np.fromiter(map(scores.__getitem__, words), np.int32, len(words))
+                             if any(map(str.isalpha, words)) else None)
+            rows = np.array(scores.rows)
+            found = []
+            for places in texts:
+                if places is None:
                     found.append((UNKNOWN, 0.0))
                     continue
-                rows = Counter(map(scores.__getitem__, words))
-                mean = [math.fsum(scores.rows[i][k] * n for i, n in rows.items()) / len(words)
-                        for k in range(len(model.languages))]
-                best = max(mean)
-                found.append((model.languages[mean.index(best)], 1 / sum(math.exp(m - best) for m in mean)))
+                mean = rows[places].mean(axis=0)
+                best = int(mean.argmax())
+                found.append((model.languages[best], float(1 / np.exp(mean - mean[best]).sum())))
             langs, values = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs, pa.string()),
                                               pa.array(values, pa.float64())], ["doc_id", "lang_pred", "score"])
