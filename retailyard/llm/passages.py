@@ -158,8 +158,9 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     """
     texts = _texts(docs)
     found = stored(texts.mapInArrow(_find, "key long, doc_id long, at int"), "suffixes")
-    shared = (found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("key"))
+    # Stored, so that Spark can split a frequent core over several tasks of the join.
+    shared = stored(found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                    .where("low < high").select("key"), "shared-cores")
     wanted = found.join(shared, "key", "left_semi").groupBy("doc_id").agg(F.collect_set("at").alias("at"))
     suffixes = stored(texts.join(wanted, "doc_id").mapInArrow(_cut_out, SUFFIX), "shared-suffixes")
     order = ["key", "right", "doc_id", "at"]
