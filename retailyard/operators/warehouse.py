@@ -190,7 +190,7 @@ def load_fact_sales(lines: DataFrame, sales: DataFrame, customers: DataFrame,
                     existing: DataFrame | None, as_of: str | datetime,
                     with_month: bool = True, candidates: Observation | None = None) -> DataFrame:
     """New fact rows: one per new sale line whose sale, customer and product
-    have dimension rows; the rest are held back (see :func:`held_back_facts`).
+    have dimension rows; the rest are held back.
 
     ``line_total`` is recomputed as quantity times unit price; the stored
     total is ignored.  ``sale_month`` (yyyymm) is added for partitioning.
@@ -216,18 +216,6 @@ def load_fact_sales(lines: DataFrame, sales: DataFrame, customers: DataFrame,
     return out
 
 
-def held_back_facts(lines: DataFrame, sales: DataFrame, customers: DataFrame,
-                    products: DataFrame, registry: DataFrame, dim_sale: DataFrame,
-                    dim_customer: DataFrame, dim_product: DataFrame,
-                    existing: DataFrame | None) -> DataFrame:
-    """New lines a fact load cannot append yet because a dimension row is missing."""
-    cand = fact_candidates(lines, registry, existing)
-    ok = (cand.join(sale_map(sales, customers, dim_sale, dim_customer), ["branch_key", "sale_id"])
-          .join(product_map(products, dim_product), ["branch_key", "product_id"])
-          .select("sale_item_uid"))
-    return cand.join(ok, "sale_item_uid", "left_anti")
-
-
 def branch_dimension(registry: DataFrame, existing: DataFrame | None,
                      as_of: str | datetime) -> DataFrame:
     """New rows of the branch dimension: registry rows whose branch_key is unknown.
