@@ -6,6 +6,10 @@ then gets a rate, the number of times it should be used, such that the expected
 tokens of every domain meet its target.  The rates solve a nonnegative least
 squares problem by projected gradient steps; a step needs only one total for
 each domain from the whole table.
+
+Thinning a corpus is another matter, as no document can be used twice.  There
+the wanted domain sets the total and the others have upper bounds, so a scarce
+unwanted domain doesn't shrink the corpus.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from retailyard.llm.tables import stored, table
 
 #: Share of all tokens for each domain.
 TARGETS = {"good": 0.95, "low": 0.04, "toxic": 0.01}
+#: Most tokens that thinning leaves of each unwanted domain, as a share of the total that the wanted one allows.
+BOUNDS = {"toxic": 0.0, "low": TARGETS["low"]}
 TRAINING_TEXTS = 10_000
 FEATURES = 1 << 13
 MOST_STEPS = 40
@@ -106,13 +112,42 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     return mixing_rates(table(spark, folder, "documents"), table(spark, folder, "labels"))
 
 
+def thinning_rates(members: DataFrame, bounds: dict[str, float] = BOUNDS) -> DataFrame:
+    """Add ``rate``, the chance of a document to stay, to rows with ``tokens`` and ``domains``.
+
+    The total is what the targets allow if every document of the first domain
+    stays.  Where another domain is expected to have more tokens than its
+    bound, as many tokens as are too many go, from the documents most likely
+    to belong to it.  Nothing goes if the first domain has no tokens.
+    """
+    names = list(TARGETS)
+    rate = F.lit(1.0)
+    for name, bound in bounds.items():
+        share = F.get("domains", F.lit(names.index(name)))
+        # Steps of 2% down to a billionth: about a thousand levels.
+        level = F.round(F.log(F.greatest(share, F.lit(1e-9))) * 50).cast("int")
+        levels = members.where("tokens > 0").groupBy(level.alias("level")).agg(
+            F.sum(F.col("tokens") * rate).alias("tokens"), F.sum(F.col("tokens") * rate * share).alias("expected"),
+            F.sum(F.col("tokens") * F.get("domains", F.lit(0))).alias("wanted")).orderBy(F.desc("level")).collect()
+        wanted = sum(r.wanted for r in levels)
+        excess = sum(r.expected for r in levels) - bound * wanted / TARGETS[names[0]]
+        if wanted == 0 or excess <= 0:
+            continue
+        for r in levels:
+            if r.tokens > excess:
+                rate = F.when(level > r.level, 0.0).when(level == r.level, rate * (1 - excess / r.tokens)).otherwise(rate)
+                break
+            excess -= r.tokens
+    return members.withColumn("rate", F.when(F.col("tokens") > 0, rate).otherwise(1.0))
+
+
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents thinned to the target shares: each stays with its rate as probability.
+    """The documents with unwanted domains thinned to their bounds: each stays with its rate as probability.
 
     The draw is a hash of the id, so a repeated run keeps the same documents.
     No document is used twice.  Rows without a doc_id stay.
     """
-    rates = mixing_rates(docs, table(spark, folder, "labels"))
+    rates = thinning_rates(stored(posteriors(docs, table(spark, folder, "labels")), "mixing-members"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
     lost = rates.where(F.col("rate") <= draw).select(F.col("doc_id").alias("_gone")).distinct()
     return docs.join(lost, docs["doc_id"] == lost["_gone"], "left_anti")

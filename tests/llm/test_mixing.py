@@ -36,3 +36,18 @@ def test_odd_rows_and_missing_labels(spark):
     labels = spark.createDataFrame([(1, 1, None), (None, 0, 1)], "doc_id long, quality int, toxic int")
     assert mixing_rates(docs, labels).count() == 5
     assert mixing_rates(docs.where("false"), labels.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("toxic", [5, 50, 500])
+def test_thinning_drops_scarce_toxic_documents_and_keeps_clean_ones(spark, tmp_path, toxic):
+    rng = random.Random(toxic)
+    vocabulary = ["".join(rng.choices("abcdefghi", k=6)) for _ in range(2_000)]
+    # Made up for the test: a few invented words stand for toxic language.
+    insults = [f"insult{i}" for i in range(5)]
+    texts = [" ".join(rng.choices(vocabulary, k=60) + (rng.choices(insults, k=6) if i < toxic else [])) for i in range(5_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spark.createDataFrame([(i, 1, int(i < toxic)) for i in range(0, 5_000, 2)], "doc_id long, quality int, toxic int") \
+        .write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id for r in mix(spark, docs, str(tmp_path)).select("doc_id").collect()}
+    assert sum(i < toxic for i in kept) <= 0.2 * toxic
+    assert sum(i >= toxic for i in kept) >= 0.99 * (5_000 - toxic)
