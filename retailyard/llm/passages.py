@@ -9,6 +9,10 @@ each match is extended to the left and right as far as the words agree.
 Suffixes are held as word hashes: ``CORE`` words that partners must share, and
 as many words on both sides as an extension can need before the next minimiser
 of the same passage takes over.
+
+The best partner of a suffix need not be a neighbour if more than two share its
+core.  There, every run of ``PASSAGE_WORDS`` words around the core is hashed
+too, and the smallest document of each hash tells which runs are repeats.
 """
 
 from __future__ import annotations
@@ -32,9 +36,12 @@ WINDOW = 24
 CORE = PASSAGE_WORDS - WINDOW + 1
 #: Odd random multipliers, which make one hash of several word hashes.
 MIX = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(CORE)], dtype=np.uint64)
+#: An odd number has an inverse modulo 2**64, so prefix sums give the hash of any run of words.
+BASE = xxhash.xxh64_intdigest("base") | 1
 WORD = re.compile(rb"\S+")
 
 SUFFIX = "key long, right binary, left binary, doc_id long, at int"
+CUT_OUT = f"{SUFFIX}, start int, runs array<long>"
 COMPARED = f"{SUFFIX}, span_doc long, first int, last int, repeated boolean"
 
 
@@ -48,15 +55,28 @@ def _mixed(windows: np.ndarray) -> np.ndarray:
     return sums ^ (sums >> np.uint64(32))
 
 
-def minimisers(words: np.ndarray) -> np.ndarray:
-    """Positions that start a suffix: the smallest word triple of every window."""
+def smallest_triples(words: np.ndarray) -> np.ndarray:
+    """Position of the smallest word triple of every window; it never decreases."""
     if len(words) < PASSAGE_WORDS:
         return np.zeros(0, np.int64)
     windows = sliding_window_view(_mixed(sliding_window_view(words, GRAM)), WINDOW)
-    found = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
+    return np.arange(len(windows)) + windows.argmin(axis=1)
+
+
+def minimisers(words: np.ndarray) -> np.ndarray:
+    """Positions that start a suffix: the smallest word triple of every window."""
+    found = np.unique(smallest_triples(words))
     return found[found + CORE <= len(words)]
 
 
+def run_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of the ``PASSAGE_WORDS`` words from each position that has so many."""
+    powers, inverse = (np.cumprod(np.full(len(words), b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers, dtype=np.uint64)))
+    runs = sums[PASSAGE_WORDS:] - sums[:-PASSAGE_WORDS]
+    return (runs * inverse[:len(runs)]).view(np.int64)
+
+
 def suffix_keys(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     """One hash for the ``CORE`` words from each position."""
     return _mixed(sliding_window_view(words, CORE)[at]).view(np.int64) if len(at) else np.zeros(0, np.int64)
@@ -82,13 +102,23 @@ def _find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The suffixes at the listed positions, each with the words around its core; 0 stands for none."""
+    """The suffixes at the listed positions, each with the words around its core; 0 stands for none.
+
+    Those at the positions in ``crowded`` also get the hashes of the runs whose
+    first window has its smallest triple there, and the place of the first run.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
-            keys, rights, lefts, ids, places = [], [], [], [], []
-            for doc, text, at in zip(part.column("doc_id").to_pylist(), part.column("text"), part.column("at").to_pylist()):
-                words, at = word_hashes(text.as_buffer().to_pybytes()), np.array(at)
+            keys, rights, lefts, ids, places, starts, counts, runs = [], [], [], [], [], [], [], []
+            for doc, text, at, crowded in zip(part.column("doc_id").to_pylist(), part.column("text"),
+                                              part.column("at").to_pylist(), part.column("crowded").to_pylist()):
+                words, at = word_hashes(text.as_buffer().to_pybytes()), np.sort(at)
+                owners = smallest_triples(words)[:len(words) - PASSAGE_WORDS + 1] if crowded else np.zeros(0, np.int64)
+                starts.append(np.searchsorted(owners, at))
+                counts.append(np.where(np.isin(at, crowded), np.searchsorted(owners, at, "right") - starts[-1], 0))
+                if crowded:
+                    runs.append(run_hashes(words)[np.isin(owners, crowded)])
                 around = np.pad((words >> np.uint64(32)).astype(np.uint32) | np.uint32(1), WINDOW)
                 sides = sliding_window_view(around, WINDOW)
                 keys.append(suffix_keys(words, at))
@@ -98,8 +128,11 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 places.append(at)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys)), pa.array(rights, pa.binary()), pa.array(lefts, pa.binary()),
-                 pa.array(ids, pa.int64()), pa.array(np.concatenate(places).astype(np.int32))],
-                ["key", "right", "left", "doc_id", "at"])
+                 pa.array(ids, pa.int64()), pa.array(np.concatenate(places).astype(np.int32)),
+                 pa.array(np.concatenate(starts).astype(np.int32)),
+                 pa.ListArray.from_arrays(np.cumsum([0, *np.concatenate(counts)]).astype(np.int32),
+                                          pa.array(np.concatenate(runs or [np.zeros(0, np.int64)])))],
+                ["key", "right", "left", "doc_id", "at", "start", "runs"])
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -146,6 +179,17 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays(columns, ["key", "right", "left", "doc_id", "at", "span_doc", "first", "last", "repeated"])
 
 
+def _shared_runs(cut_out: DataFrame) -> DataFrame:
+    """The hashed runs that several documents have, as spans."""
+    runs = cut_out.select("doc_id", "start", F.posexplode("runs").alias("place", "run"))
+    # Stored, so that Spark can split a frequent run over several tasks of the join.
+    shared = stored(runs.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                    .where("low < high").select("run", "low"), "shared-runs")
+    first = F.col("start") + F.col("place")
+    return runs.join(shared, "run").select("doc_id", first.alias("first"), (first + PASSAGE_WORDS).alias("last"),
+                                           (F.col("doc_id") > F.col("low")).alias("repeated"))
+
+
 def shared_passages(docs: DataFrame) -> DataFrame:
     """Passages of at least ``PASSAGE_WORDS`` words that also stand in another document.
 
@@ -159,10 +203,13 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     texts = _texts(docs)
     found = stored(texts.mapInArrow(_find, "key long, doc_id long, at int"), "suffixes")
     # Stored, so that Spark can split a frequent core over several tasks of the join.
-    shared = stored(found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                    .where("low < high").select("key"), "shared-cores")
-    wanted = found.join(shared, "key", "left_semi").groupBy("doc_id").agg(F.collect_set("at").alias("at"))
-    suffixes = stored(texts.join(wanted, "doc_id").mapInArrow(_cut_out, SUFFIX), "shared-suffixes")
+    shared = stored(found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                             (F.count("*") > 2).alias("several"))
+                    .where("low < high").select("key", "several"), "shared-cores")
+    wanted = found.join(shared, "key").groupBy("doc_id").agg(
+        F.collect_set("at").alias("at"), F.collect_set(F.when(F.col("several"), F.col("at"))).alias("crowded"))
+    cut_out = stored(texts.join(wanted, "doc_id").mapInArrow(_cut_out, CUT_OUT), "shared-suffixes")
+    suffixes = cut_out.select("key", "right", "left", "doc_id", "at")
     order = ["key", "right", "doc_id", "at"]
     compared = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
                       .mapInArrow(_compare, COMPARED), "suffix-matches")
@@ -170,7 +217,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     ends = (compared.where("key is not null").select("key", "right", "left", "doc_id", "at")
             .coalesce(1).sortWithinPartitions(*order).mapInArrow(_compare, COMPARED))
     spans = compared.unionByName(ends).where("span_doc is not null").select(
-        F.col("span_doc").alias("doc_id"), "first", "last", "repeated")
+        F.col("span_doc").alias("doc_id"), "first", "last", "repeated").unionByName(_shared_runs(cut_out))
     own = Window.partitionBy("doc_id", "repeated").orderBy("first", "last")
     reached = F.max("last").over(own.rowsBetween(Window.unboundedPreceding, -1))
     return (spans.withColumn("new", F.coalesce((F.col("first") > reached).cast("int"), F.lit(0)))

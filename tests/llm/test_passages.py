@@ -53,6 +53,23 @@ def test_equal_to_brute_force(spark):
     assert left[200] == texts[200] and left[203] == texts[203] and left[201] is None and kept[None].text == texts[0]
 
 
+def test_copies_are_repeats_when_the_smallest_document_has_a_fragment(spark):
+    rng = random.Random(12)
+    texts = {}
+    for p in range(12):
+        passage = prose(rng, 50)
+        for i in range(20):
+            part = passage[2:47] if i == 0 else passage
+            texts[i * 100 + p] = " ".join(prose(rng, 30) + part + prose(rng, 30))
+    docs = spark.createDataFrame([(d, t, "x", None, 1) for d, t in texts.items()], SCHEMA)
+    got = {False: set(), True: set()}
+    for r in shared_passages(docs).collect():
+        got[r.repeated] |= {(r.doc_id, i) for i in range(r.first, r.last)}
+    want = brute(texts)
+    assert got[True] == want[True]
+    assert got[False] | got[True] == want[False] | want[True]
+
+
 def test_cutting_keeps_the_rest_exactly():
     assert without_words(b" a  b\nc d ", [(1, 3)]) == b" a  d "
     assert without_words(b"a b c d", [(2, 4), (0, 1), (2, 3)]) == b"b "
