@@ -45,6 +45,19 @@ def test_planted_passages_are_found_and_clean_texts_left(spark):
         assert shared in text[r.first_doc_id] and len(shared) == r.bytes
 
 
+def test_passages_of_few_whole_chunks_are_found(spark):
+    rng = random.Random(10)
+    passages = [prose(rng, 51) for _ in range(1_500)]
+    rows = [(i, f"{prose(rng, 20)} {passages[i % 1_500]} {prose(rng, 20)}", "x", "y") for i in range(3_000)]
+    got = shared_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len({r.doc_id for r in got}) >= 2_994
+    assert len({r.doc_id for r in got if r.repeated}) >= 1_497
+    text = {d: t.encode() for d, t, *_ in rows}
+    for r in got:
+        shared = text[r.doc_id][r.start:r.start + r.bytes]
+        assert shared.decode() and shared in text[r.first_doc_id] and len(shared) == r.bytes
+
+
 def test_empty_and_whole_table(spark, small):
     assert shared_passages(spark.createDataFrame([], SCHEMA)).count() == 0
     assert document_passages(spark, small).count() > 0
