@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import ODD, SMALL, same_rows
+from comparison import ODD, SMALL, same_rows
 from retailyard.operators import quality_sql as Q
 from retailyard.operators import reports_sql as R
 from retailyard.plans import jobs

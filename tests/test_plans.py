@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import SMALL, normalise
+from comparison import SMALL, normalise
 from retailyard.operators import warehouse as W
 from retailyard.operators.mart import weekly_sales
 from retailyard.operators.restore import selected_facts

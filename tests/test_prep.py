@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import MEDIUM, SMALL, normalise
+from comparison import MEDIUM, SMALL, normalise
 from retailyard.operators import prep
 from retailyard.operators.classify import fit, predict, training_rows
 from retailyard.operators.current import current_rows

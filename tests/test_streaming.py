@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import handmade
-from conftest import normalise
+from comparison import normalise
 from pyspark.sql import functions as F
 
 from retailyard.operators.mart import weekly_sales

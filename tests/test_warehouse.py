@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ODD, SMALL, duck, normalise, same_rows
+from comparison import ODD, SMALL, duck, normalise, same_rows
 from retailyard.operators import warehouse_sql as S
 from retailyard.operators.quality import validate
 from retailyard.plans import jobs
