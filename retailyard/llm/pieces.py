@@ -2,9 +2,10 @@
 
 The model file's protobuf gives the pieces with their scores, the normaliser
 and the byte fallback; from these an equal tokenizer is built, for unigram as
-for BPE models.  No piece goes on past a word's end, so texts are encoded word
-by word, each distinct word once, in multithreaded batches.  Every newly
-encoded word is compared with the sentencepiece library.
+for BPE models.  No piece goes on past a word's end, so texts are put together
+from the ids of their words.  New words are encoded many at a time, by the
+tokenizers library in multithreaded batches and by the sentencepiece library,
+and the results are compared.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,11 +24,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, models, normalizers
 
-from retailyard.llm.tables import table
+from retailyard.llm.tables import portions, table
+from retailyard.llm.words import KnownWords
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
+BATCH_WORDS = 2_000
 WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
 
@@ -50,8 +54,12 @@ class Pieces:
                       else " \N{DOUBLE QUESTION MARK} ".encode() if p.type == kinds.UNKNOWN
                       else p.piece.replace(MARK, " ").encode() for p in spec.pieces]
         self.original = SentencePieceProcessor(model_proto=model)
-        self.known: dict[str, list[int]] = {}
+        #: Bytes that each piece takes up in a text whose blanks are marked.
+        self.sizes = np.array([1 if p.type == kinds.BYTE else len(p.piece.encode()) for p in spec.pieces])
+        self.known = KnownWords(CACHED_WORDS)
+        #: Words that the libraries encode differently, and words that decoding doesn't give back.
         self.differing: set[str] = set()
+        self.lost: set[str] = set()
 
     @staticmethod
     def _model(spec) -> models.Model:
@@ -76,28 +84,59 @@ class Pieces:
             return [marked]
         return WORDS.findall(marked)
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
-        """Ids of each text, and whether the sentencepiece library gives the same for all its words."""
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool], list[bool]]:
+        """Ids of each text as 32-bit numbers, and for each text two flags.
+
+        The first tells whether the sentencepiece library gives the same ids for
+        all its words, the second whether decoding gives the text back.
+        """
         split = [self._words(t) for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known, self.differing = {}, set()
-        new = list({w for words in split for w in words} - self.known.keys())
-        for at in range(0, len(new), 50_000):
-            some = new[at:at + 50_000]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            same = self.original.encode([(w[1:] if self.prefix and w[0] == MARK else w).replace(MARK, " ")
-                                         for w in some], num_threads=1)
-            self.known.update(zip(some, ids))
-            self.differing.update(w for w, a, b in zip(some, ids, same)
-                                  if a != b and w != MARK)  # a blank at the end, which is no text alone
-        encoded = [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
-        return encoded, [self.differing.isdisjoint(words) for words in split]
-
-    def decode(self, ids: list[int]) -> str:
+        self.known.make_room()
+        new = list(self.known.missing(chain.from_iterable(split)))
+        self._learn([new[at:at + BATCH_WORDS] for at in range(0, len(new), BATCH_WORDS)])
+        ids = self.known.recent.__getitem__
+        kept = [MARK not in t and (not self.normalizer or self.normalizer.normalize_str(t) == t) for t in texts]
+        return ([b"".join(map(ids, words)) for words in split],
+                [not self.differing or self.differing.isdisjoint(words) for words in split],
+                [k and (not self.lost or self.lost.isdisjoint(words)) for k, words in zip(kept, split)])
+
+    def _learn(self, groups: list[list[str]]) -> None:
+        """Encode each group of words as one text; words that this can't tell apart are encoded by themselves."""
+        texts = ["".join(words) for words in groups]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        same = self.original.encode([(t[1:] if self.prefix and t[0] == MARK else t).replace(MARK, " ") for t in texts],
+                                    num_threads=1)
+        for words, text, found, other in zip(groups, texts, encoded, same):
+            ids = np.array(found.ids, np.int32)
+            pieces, ends = np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in words])
+            last = np.searchsorted(pieces, ends)
+            restored = self.decode(found.ids) == text.removeprefix(MARK if self.prefix else "").replace(MARK, " ")
+            if len(words) > 1 and not (restored and found.ids == other and last[-1] < len(ids) and (pieces[last] == ends).all()):
+                self._learn([[w] for w in words])
+                continue
+            if len(words) == 1:
+                if found.ids != other and text != MARK:     # a blank at the end, which is no text alone
+                    self.differing.add(text)
+                if not restored:
+                    self.lost.add(text)
+                self.known.recent[text] = ids.tobytes()
+                continue
+            data = ids.tobytes()
+            cuts = (4 * last + 4).tolist()
+            self.known.recent.update(zip(words, (data[a:b] for a, b in zip([0, *cuts], cuts))))
+
+    def decode(self, ids: Iterable[int]) -> str:
         text = b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
         return text.removeprefix(" ") if self.prefix else text
 
 
+@lru_cache(maxsize=1)
+def shared_pieces(name: str) -> Pieces:
+    """One encoder for all tasks of a worker process, from a file that the driver has handed out."""
+    with open(SparkFiles.get(name), "rb") as file:
+        return Pieces(file.read())
+
+
 def encode(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id``, ``ids``, ``n_ids``, ``agrees`` and ``restored`` of every row's whole text.
 
@@ -111,18 +150,15 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     name = os.path.basename(model)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with open(SparkFiles.get(name), "rb") as file:
-            pieces = Pieces(file.read())
+        pieces = shared_pieces(name)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1_000):
-                part = batch.slice(at, 1_000)
-                texts = part.column("text").to_pylist()
-                ids, agrees = pieces.encode([t or "" for t in texts])
-                null = np.array([t is None for t in texts])
-                ends = np.cumsum([0, *map(len, ids)])
-                flat = np.fromiter(chain.from_iterable(ids), np.int32, count=ends[-1])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32(), mask=np.append(null, False)), flat)
-                restored = [pieces.decode(i) == t for i, t in zip(ids, texts)]
+            for part in portions(batch):
+                texts = part.column("text")
+                null = texts.is_null().to_numpy(zero_copy_only=False)
+                ids, agrees, restored = pieces.encode([t or "" for t in texts.to_pylist()])
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32(), mask=np.append(null, False)),
+                                                 np.frombuffer(b"".join(ids), np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), lists, pa.array(np.diff(ends), pa.int32()),
                      pa.array(np.array(agrees), mask=null), pa.array(np.array(restored), mask=null)],

@@ -28,7 +28,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from retailyard.llm.tables import portions, stored, table
 from retailyard.llm.words import KnownWords
@@ -39,7 +39,7 @@ END_ID = 2
 CACHED_WORDS = 250_000
 #: Punctuation that a tokenizer separates from the letters before it.
 CLOSING = b".,;:!?"
-LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+SMALL = re.compile("[a-zß-öø-ÿ]+")
 BLOCK_IDS = 1 << 20
 HEAD = struct.Struct("<4Q")
 #: Stands for a missing doc_id in a file.
@@ -70,16 +70,24 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 class Words:
     """Encodes texts word by word, each distinct word once.
 
-    For tokenizers that drop white space, whose tokens never span two words.
+    For tokenizers that drop white space, ignore case, take a run of letters for
+    a word and mark the last token of each.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        # Small letters need no further preparation, which takes as long as the encoding itself.
+        self.small = Tokenizer.from_str(definition)
+        self.small.normalizer = None
+        self.small.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.known = KnownWords(CACHED_WORDS)
-        mark = self.tokenizer.model.end_of_word_suffix
-        ending = [i for token, i in self.tokenizer.get_vocab().items() if mark and token.endswith(mark)]
+        mark = self.tokenizer.model.end_of_word_suffix or "\0"
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends_word[ending] = True
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(mark)]] = True
+        sample = "Words of SMALL letters: straße, déjà? vu! a.b ÿ;"
+        if self.encode([sample.encode()], 0)[0][:-4] != next(self._ids(self.tokenizer, [sample.encode()])):
+            raise ValueError("the tokenizer doesn't encode word by word")
 
     def encode(self, texts: Iterable[bytes], end: int) -> list[bytes]:
         """Ids of each text, then ``end``, as native 32-bit numbers."""
@@ -90,26 +98,28 @@ class Words:
         return [b"".join(map(ids, words)) + last for words in split]
 
     def _learn(self, new: set[bytes]) -> None:
-        """Encode new words.  Those with closing punctuation are put together from their parts."""
-        closed = {w: core for w in new if (core := w.rstrip(CLOSING)) != w and LATIN.fullmatch(core.decode())}
-        parts = chain(closed.values(), (w[len(core):] for w, core in closed.items()))
-        single = self.known.missing(chain(new.difference(closed), parts))
-        letters = [w for w in single if w.decode().isalpha()]
-        single.difference_update(letters)
+        """Encode new words.  Those with capitals or closing punctuation are put together from known parts."""
+        parts = {}
+        for word in new:
+            core = word.rstrip(CLOSING)
+            small = core.lower()
+            if small != word and SMALL.fullmatch(small.decode()):
+                parts[word] = small, word[len(core):]
+        single = self.known.missing(chain(new.difference(parts), chain.from_iterable(parts.values())))
+        letters = [w for w in single if SMALL.fullmatch(w.decode())]
         known = self.known.recent
         # Many words in one text take less time than one by one; their last tokens tell them apart.
         groups = [letters[at:at + 1_000] for at in range(0, len(letters), 1_000)]
-        for words, ids in zip(groups, self._ids([b" ".join(g) for g in groups])):
+        for words, ids in zip(groups, self._ids(self.small, [b" ".join(g) for g in groups])):
             ends = (np.flatnonzero(self.ends_word[np.frombuffer(ids, np.uint32)]) * 4 + 4).tolist()
-            if len(ends) == len(words):
-                known.update(zip(words, (ids[a:b] for a, b in zip([0, *ends], ends))))
-            else:
-                single.update(words)
-        known.update(zip(single, self._ids(single)))
-        known.update((w, known[core] + known[w[len(core):]]) for w, core in closed.items())
-
-    def _ids(self, texts: Iterable[bytes]) -> Iterator[bytes]:
-        encoded = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+            known.update(zip(words, (ids[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        single.difference_update(letters)
+        known.update(zip(single, self._ids(self.tokenizer, single)))
+        known.update((word, known[small] + known[closing]) for word, (small, closing) in parts.items())
+
+    @staticmethod
+    def _ids(tokenizer: Tokenizer, texts: Iterable[bytes]) -> Iterator[bytes]:
+        encoded = tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return (array("I", e.ids).tobytes() for e in encoded)
 
 

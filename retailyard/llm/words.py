@@ -25,6 +25,7 @@ class KnownWords:
     def missing(self, words: Iterable[Any]) -> set[Any]:
         """Those of ``words`` that have no value yet; all others are in ``recent`` afterwards."""
         new = set(words).difference(self.recent)
-        again = new.intersection(self.older)
+        again = [w for w in new if w in self.older]
         self.recent.update((w, self.older[w]) for w in again)
-        return new - again
+        new.difference_update(again)
+        return new

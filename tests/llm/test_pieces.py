@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 from retailyard.llm.pieces import Pieces, encode, encode_documents, model_path
@@ -14,9 +15,11 @@ def test_same_ids_as_the_original(small):
     with open(model_path(), "rb") as file:
         pieces = Pieces(file.read())
     original = SentencePieceProcessor(model_file=model_path())
-    ids, agrees = pieces.encode(ODD)
+    encoded, agrees, restored = pieces.encode(ODD)
+    ids = [np.frombuffer(e, np.int32).tolist() for e in encoded]
     assert ids == original.encode(ODD)
     assert all(agrees)
+    assert restored == ["▁" not in t for t in ODD]
     assert [pieces.decode(i) for i in ids] == [t.replace("▁", " ") for t in ODD]
 
 
