@@ -11,20 +11,20 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailyard.llm.tables import table
+from retailyard.llm.tables import stored, table
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
-TRAINING_TEXTS = 4_000
-MODEL_WORDS = 40_000
-MODEL_GRAMS = 40_000
-CACHED_WORDS = 200_000
+#: Texts of each language that the model learns from; what it holds is bounded by them.
+TRAINING_TEXTS = 1_000
+CACHED_WORDS = 100_000
 UNKNOWN = "und"
 LEAST_SCORE = 0.3
 
@@ -40,26 +40,27 @@ class Model:
 
     def __init__(self, counts: Iterable[tuple[str, str, int, int]]):
         """``counts``: language, word or n-gram, size (0 for words) and number."""
-        counts = list(counts)
-        self.languages = sorted({c[0] for c in counts})
-        place = {lang: i for i, lang in enumerate(self.languages)}
-        found: dict[int, dict[str, list[int]]] = defaultdict(dict)
-        for lang, text, size, n in counts:
-            found[size].setdefault(text, [0] * len(place))[place[lang]] += n
-        self.tables = {}
-        for size, rows in found.items():
-            seen = np.array(list(rows.values()), dtype=float) + 0.5
-            self.tables[size] = dict(zip(rows, np.log(seen / seen.sum(axis=0)).tolist()))
-
-    def score(self, word: str) -> list[float]:
-        known = self.tables.get(0, {}).get(word)
-        if known:
-            return known
-        for size in range(LONGEST_GRAM, 0, -1):
-            rows = self.tables.get(size, {})
-            if hits := [rows[g] for g in grams(word, size) if g in rows]:
-                return [sum(column) / len(hits) for column in zip(*hits)]
-        return [0.0] * len(self.languages)
+        columns = [*zip(*counts)] or [(), (), (), ()]
+        self.languages, place = np.unique(np.array(columns[0], object), return_inverse=True)
+        self.languages = self.languages.tolist()
+        sizes, numbers = np.array(columns[2], int), np.array(columns[3], float)
+        #: For each size, the row of every word or n-gram in its scores.
+        self.tables: dict[int, tuple[dict[str, int], np.ndarray]] = {}
+        for size in np.unique(sizes).tolist():
+            chosen = np.flatnonzero(sizes == size)
+            rows: dict[str, int] = {}
+            row = [rows.setdefault(columns[1][i], len(rows)) for i in chosen.tolist()]
+            seen = np.full((len(rows), len(self.languages)), 0.5)
+            np.add.at(seen, (row, place[chosen]), numbers[chosen])
+            self.tables[size] = rows, np.log(seen / seen.sum(axis=0)).astype(np.float32)
+
+    def score(self, word: str) -> np.ndarray:
+        """Evidence for each language."""
+        for size in (0, *range(LONGEST_GRAM, 0, -1)):
+            rows, scores = self.tables.get(size, ({}, None))
+            if hits := [rows[g] for g in (grams(word, size) if size else [word]) if g in rows]:
+                return scores[hits].mean(axis=0) if len(hits) > 1 else scores[hits[0]]
+        return np.zeros(len(self.languages), np.float32)
 
 
 class Scores(dict):
@@ -78,8 +79,7 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
     """Learn from ``text`` and ``lang``; rows in which either is null teach nothing.
 
     The model is fitted on about ``texts`` texts of each language, chosen by a
-    hash of the text, and keeps the most frequent words and n-grams, so its
-    size has a bound.
+    hash of the text, and keeps all their words and n-grams.
     """
     labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
     share = {r["lang"]: min(1.0, texts / r["count"]) for r in labelled.groupBy("lang").count().collect()}
@@ -99,7 +99,8 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
                                                 (pa.string(), pa.string(), pa.int64()))], ["lang", "gram", "n"])
 
     words = (labelled.where(chosen).mapInArrow(count, "lang string, gram string, n long")
-             .groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.lit(0).alias("size"))).cache()
+             .groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.lit(0).alias("size")))
+    words = stored(words, "language-words")
     pieces = F.expr("concat(" + ", ".join(
         f"transform(filter(sequence(0, length({padded})), i -> i between 1 and length({padded}) - {size - 1}), "
         f"i -> struct(substring({padded}, i, {size}) as gram, {size} as size))"
@@ -107,12 +108,8 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
         for padded in ["concat(' ', gram, ' ')" if size > 1 else "gram"]) + ")")
     parts = (words.select("lang", "n", F.explode(pieces).alias("p")).groupBy("lang", "p.gram", "p.size")
              .agg(F.sum("n").alias("n")))
-    rows = []
-    for counts, most in ((words, MODEL_WORDS), (parts, MODEL_GRAMS)):
-        rows += (counts.select("lang", "gram", "size", "n")
-                 .orderBy(F.desc("n"), "gram", "size", "lang").limit(most).collect())
-    words.unpersist()
-    return Model([tuple(r) for r in rows])
+    known = words.unionByName(parts).select("lang", "gram", "size", "n").toArrow()
+    return Model(zip(*(c.to_pylist() for c in known.columns)))
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
@@ -134,9 +131,9 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             texts = []
             for text in batch.column("text"):
                 words = WORD.findall(text.as_py().lower()) if text.is_valid and model.languages else ()
-                # Signs such as fractions are found as words too.
+                # Signs such as fractions are found as words too, but are no letters.
                 texts.append(np.fromiter(map(scores.__getitem__, words), np.int32, len(words))
-                             if any(map(str.isalpha, words)) else None)
+                             if any(map(str.isalpha, chain.from_iterable(words))) else None)
             rows = np.array(scores.rows)
             found = []
             for places in texts:

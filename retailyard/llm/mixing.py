@@ -48,20 +48,21 @@ def posteriors(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS)
     """``doc_id``, ``tokens`` and ``domains``, the posterior of each domain, of every row.
 
     The classifier is fitted on about ``texts`` labelled documents, chosen by
-    a hash of their id.  If fewer than two domains are labelled, every
+    a hash of their id.  If fewer than two domains are among them, every
     document belongs to the one that is, or to the first.
     """
     known = labels.select("doc_id", domain(labels).alias("label")).where("doc_id is not null and label is not null")
-    found = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _words(F.col("text")).alias("words"))
     size = F.size("words").cast("long").alias("tokens")
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1))) < texts)
+    hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features")
+    # Stored, as fitting reads them again and again.
+    examples = stored(hashed.transform(rows.join(chosen, "doc_id")).select("features", "label"), "mixing-examples")
+    found = [r.label for r in examples.select("label").distinct().collect()]
     if len(found) < 2:
-        only = int(next(iter(found), 0))
+        only = int(found[0]) if found else 0
         return rows.select("doc_id", size, F.array(*[F.lit(float(i == only)) for i in range(len(TARGETS))]).alias("domains"))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(sum(found.values()))) < texts)
-    hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features")
-    fitted = LogisticRegression(maxIter=20, regParam=0.01, family="multinomial").fit(
-        hashed.transform(rows.join(chosen, "doc_id")).select("features", "label"))
+    fitted = LogisticRegression(maxIter=20, regParam=0.01, family="multinomial").fit(examples)
     shares = vector_to_array("probability")
     return fitted.transform(hashed.transform(rows)).select("doc_id", size, F.array(*[
         F.coalesce(F.get(shares, F.lit(i)), F.lit(0.0)) for i in range(len(TARGETS))]).alias("domains"))

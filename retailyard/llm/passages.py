@@ -113,7 +113,9 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys, rights, lefts, ids, places, starts, counts, runs = [], [], [], [], [], [], [], []
             for doc, text, at, crowded in zip(part.column("doc_id").to_pylist(), part.column("text"),
                                               part.column("at").to_pylist(), part.column("crowded").to_pylist()):
-                words, at = word_hashes(text.as_buffer().to_pybytes()), np.sort(at)
+                words = word_hashes(text.as_buffer().to_pybytes() if text.is_valid else b"")
+                # A position may come from another text under the same doc_id.
+                at = np.array(sorted(a for a in at if a + CORE <= len(words)), np.int64)
                 owners = smallest_triples(words)[:len(words) - PASSAGE_WORDS + 1] if crowded else np.zeros(0, np.int64)
                 starts.append(np.searchsorted(owners, at))
                 counts.append(np.where(np.isin(at, crowded), np.searchsorted(owners, at, "right") - starts[-1], 0))
@@ -197,8 +199,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     exclusive) and ``repeated``: whether a document of smaller id has the
     words too.  Passages that overlap are joined.  Documents that share
     nothing have no row; nor have null, empty and short texts and rows without
-    a doc_id.  Rows that repeat a doc_id are one document.  Other columns are
-    ignored.
+    a doc_id.  Rows that repeat a doc_id are one document, and where their texts
+    differ, positions may be those of any of them.  Other columns are ignored.
     """
     texts = _texts(docs)
     found = stored(texts.mapInArrow(_find, "key long, doc_id long, at int"), "suffixes")
@@ -245,8 +247,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents, with long passages left only in the document of smallest id that has them.
 
     ``n_chars`` follows the text.  A document of which nothing is left goes.
+    Rows that give several texts for one doc_id stay as they are.
     """
-    gone = (shared_passages(docs).where("repeated").groupBy("doc_id")
+    digest = F.xxhash64("text")
+    unclear = (docs.where("text is not null").groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+               .where("low < high").select("doc_id"))
+    gone = (shared_passages(docs).where("repeated").join(unclear, "doc_id", "left_anti").groupBy("doc_id")
             .agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
             .withColumnRenamed("doc_id", "_doc"))
 
@@ -267,4 +273,4 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars"))
                              .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return cut.where("_spans is null or trim(text) <> ''").select(*docs.columns)
+    return cut.where("_spans is null or text is null or trim(text) <> ''").select(*docs.columns)

@@ -3,7 +3,8 @@
 Writing appends each record to an archive and notes its place: archive, offset,
 length, URL and payload digest.  Reading starts from index rows.  The selected
 records are sorted by place, neighbouring ones are fetched in one byte-range
-read, and nothing else of an archive is touched.
+read, and nothing else of an archive is touched.  Each record is compressed by
+itself, so that it can be read without the others.
 
 A payload that occurs more than once is stored once, in the record of the
 largest page_id; the other records are revisits that refer to it.
@@ -12,6 +13,7 @@ largest page_id; the other records are revisits that refer to it.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
@@ -27,6 +29,7 @@ from retailyard.llm.tables import stored, table
 from retailyard.session import fresh_dir
 
 REVISIT_FROM_BYTES = 0
+COMPRESSION = 4
 GAP_BYTES = 64 * 1024
 RANGE_BYTES = 8 * 1024 * 1024
 
@@ -82,14 +85,15 @@ def write_archives(pages: DataFrame, revisit_from: int = REVISIT_FROM_BYTES) ->
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = FileSystem.from_uri(folder)
         files.create_dir(path, recursive=True)
-        name = f"{uuid.uuid4().hex}.warc"
+        name = f"{uuid.uuid4().hex}.warc.gz"
         offset = 0
-        with files.open_output_stream(f"{path}/{name}") as out:
+        with files.open_output_stream(f"{path}/{name}", compression=None) as out:
             for batch in batches:
                 rows = []
                 for row in batch.to_pylist():
                     digest = _digest(row["payload"])
-                    data = _record(row["page_id"], row["url"], row["payload"], digest, row["refers_to"], stamp)
+                    data = gzip.compress(_record(row["page_id"], row["url"], row["payload"], digest, row["refers_to"], stamp),
+                                         COMPRESSION, mtime=0)
                     out.write(data)
                     rows.append((f"{folder}/{name}", offset, len(data), row["url"], digest, row["page_id"],
                                  "response" if row["refers_to"] is None else "revisit"))
@@ -146,7 +150,7 @@ def read_records(index: DataFrame, payload: bool = True) -> DataFrame:
                     data = source.read_at(end - start, start)
                 rows = []
                 for offset, length in inside:
-                    fields, size, body = _parse(data[offset - start:offset - start + length])
+                    fields, size, body = _parse(gzip.decompress(data[offset - start:offset - start + length]))
                     number = {k: int(v) if (v := fields.get(k, "").rpartition(":")[2].rstrip(">")) else None
                               for k in ("WARC-Record-ID", "WARC-Refers-To")}
                     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")

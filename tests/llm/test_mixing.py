@@ -38,6 +38,13 @@ def test_odd_rows_and_missing_labels(spark):
     assert mixing_rates(docs.where("false"), labels.where("false")).count() == 0
 
 
+def test_labels_of_other_documents(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(10, 90)], "doc_id long, quality int, toxic int")
+    assert [r.good for r in mixing_rates(docs, labels).collect()] == [1.0, 1.0]
+    assert mixing_rates(docs.where("false"), labels).count() == 0
+
+
 @pytest.mark.parametrize("toxic", [5, 50, 500])
 def test_thinning_drops_scarce_toxic_documents_and_keeps_clean_ones(spark, tmp_path, toxic):
     rng = random.Random(toxic)

@@ -79,3 +79,14 @@ def test_empty_and_whole_table(spark, small):
     empty = spark.createDataFrame([], SCHEMA)
     assert shared_passages(empty).count() == 0 and cut_repeats(spark, empty, "").count() == 0
     assert document_passages(spark, small).count() > 0
+
+
+def test_a_doc_id_with_several_texts(spark):
+    rng = random.Random(13)
+    shared = " ".join(prose(rng, 60))
+    rows = [(1, shared), (2, f"{shared} more"), (2, None), (3, "other words"), (3, f"begin {shared}"), (3, "")]
+    docs = spark.createDataFrame([(d, t, "x", None, 1) for d, t in rows], SCHEMA)
+    assert {r.doc_id for r in shared_passages(docs).collect()} == {1, 2, 3}
+    kept = [(r.doc_id, r.text) for r in cut_repeats(spark, docs, "").collect()]
+    # A null text beside another one counts for nothing; two different texts stay as they are.
+    assert sorted(kept, key=str) == sorted([(1, shared), (2, "more"), (2, None), *rows[3:]], key=str)
