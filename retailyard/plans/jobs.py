@@ -26,13 +26,15 @@ from retailyard.operators import quality as Q
 from retailyard.operators import reports as R
 from retailyard.operators import warehouse as W
 from retailyard.operators.current import current_rows, keep_first
+from retailyard.operators.history import dimension_history as build_history
 from retailyard.operators.keys import with_uid
 from retailyard.operators.maintenance import blocked_deletes, cascade_delete, conform
 from retailyard.operators.restore import restore_branch as restore_tables
 from retailyard.plans import load as L
 from retailyard.plans.mart import refresh_mart
-from retailyard.plans.restore import restore_job, warehouse_tables
+from retailyard.plans.restore import prove_restore, restore_job, warehouse_tables
 from retailyard.plans.stage import stage_extracts, writer_to
+from retailyard.plans.sync import rows_by_branch, synchronise
 from retailyard.session import fresh_dir, prepare
 from retailyard.sources import extracts as X
 from retailyard.sources.store import append, insert_ignore as insert_ignore_rows
@@ -45,6 +47,7 @@ SEED = 42
 RESTORE_BRANCH = 2
 RESTORE_START, RESTORE_END = date(2024, 12, 30), date(2025, 2, 2)
 MART_WEEKS = [202451, 202452, 202501, 202502, 202503]
+SYNC_UNTIL = ("2025-11-01 00:00:00", "2025-12-01 00:00:00", None, None)
 
 
 # --- shared inputs -------------------------------------------------------------------
@@ -389,14 +392,39 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run 1 over the rows before the mark, then two runs over everything."""
     t = tables(spark, tables_dir)
     root = fresh_dir(spark, "incremental")
-    L.incremental_run(spark, X.changed_before(t, MARK), root, MARK)
+    L.incremental_run(spark, X.changed_before(t, MARK), root, MARK, set_aside=True)
     runs = []
     for run in (2, 3):
-        res = L.incremental_run(spark, t, root, AS_OF)
+        res = L.incremental_run(spark, t, root, AS_OF, set_aside=True)
         runs.extend((name, run, int(res.rows_added.get(name, 0))) for name in L.WAREHOUSE_TABLES)
     return spark.createDataFrame(runs, "table_name string, run int, rows_added bigint")
 
 
+def sync_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four regular runs over growing extracts: what each read from every branch, and what that added.
+
+    The first two see the rows changed before November and December 2025, the others all rows.
+    """
+    t = tables(spark, tables_dir)
+    root = fresh_dir(spark, "sync")
+    runs = None
+    for run, until in enumerate(SYNC_UNTIL, 1):
+        seen = t if until is None else X.changed_before(t, until)
+        found = synchronise(spark, seen, root, until or AS_OF, set_aside=True)
+        stored = rows_by_branch(seen).withColumnRenamed("rows", "rows_stored")
+        found = found.join(stored, "branch_key", "left").select(
+            F.lit(run).alias("run"), "branch_key", F.coalesce("rows_stored", F.lit(0)).alias("rows_stored"),
+            "rows_read", "facts_added", "lines_waiting", "weeks_refreshed")
+        runs = found if runs is None else runs.unionByName(found)
+    return runs
+
+
+def dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of the loaded customers' names and the loaded products' names, codes and list prices."""
+    s = staged(spark, tables_dir, only=("branch_customer", "branch_product"))
+    return build_history(s.stored, s.valid)
+
+
 def monthly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse history built month by month; rows added per month.
 
@@ -551,6 +579,15 @@ def restore_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/report")
 
 
+def restore_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branch 2 restored and loaded again: rows that are missing, changed or added, per warehouse table."""
+    root, out = warehouse(spark, tables_dir).root, fresh_dir(spark, "roundtrip")
+    period = (RESTORE_BRANCH, RESTORE_START, RESTORE_END, AS_OF)
+    restore_job(spark, root, *period, f"{out}/restored")
+    restored = {t: spark.read.parquet(f"{out}/restored/{t}") for t in BRANCH_TABLES}
+    return prove_restore(spark, root, restored, *period, out)
+
+
 def _restored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     wh = warehouse(spark, tables_dir)
     name = (wh.read("dim_branch").where(F.col("branch_key") == RESTORE_BRANCH)

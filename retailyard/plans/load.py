@@ -15,10 +15,11 @@ a late line still finds its sale loaded months before.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,8 +33,7 @@ from retailyard.plans.stage import writer_to
 from retailyard.operators.reports import held_back_lines
 from retailyard.session import prepare
 from retailyard.sources.extracts import changed_since
-from retailyard.sources.store import (append, latest_version, observed_count, read_table,
-                                      write_version)
+from retailyard.sources.store import append, latest_version, read_table, write_version
 
 
 class DataQualityError(RuntimeError):
@@ -42,16 +42,23 @@ class DataQualityError(RuntimeError):
 
 @dataclass
 class Warehouse:
-    """The warehouse as a folder of Parquet tables."""
+    """The warehouse as a folder of Parquet tables.
+
+    With ``base``, it starts as a copy of the warehouse stored there, whose files
+    are read in place; only what is added goes to ``root``.
+    """
 
     spark: SparkSession
     root: str
+    base: str | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def read(self, table: str) -> DataFrame | None:
-        return read_table(self.spark, self.path(table))
+        parts = [read_table(self.spark, f"{root}/{table}") for root in (self.base, self.root) if root]
+        parts = [p for p in parts if p is not None]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 @dataclass
@@ -61,7 +68,7 @@ class LoadResult:
     held_back: int
     rejected: int
     staged_dir: str
-    extra: dict[str, object] = field(default_factory=dict)
+    read_dir: str | None = None
 
     def report(self, spark: SparkSession) -> DataFrame:
         """(table_name, rows_added), one row per warehouse table."""
@@ -88,12 +95,12 @@ def quarantine_rows(staged: Staged) -> DataFrame:
 
 def load_staged(wh: Warehouse, valid: dict[str, DataFrame], registry: DataFrame,
                 as_of: str | datetime,
-                candidates: dict[str, DataFrame] | None = None) -> tuple[dict[str, int], int]:
+                candidates: dict[str, DataFrame] | None = None) -> dict[str, int]:
     """Append what the valid branch rows add to the warehouse.
 
     The six dimensions first, written as concurrent jobs; then, reading their
     keys back, the bridge and the facts, also together.  Returns rows added
-    per table and the number of lines held back for a missing dimension row.
+    per table.
 
     ``candidates`` (by default ``valid``) are the rows that may bring new
     uids; ``valid`` is also used to look parents up.
@@ -116,11 +123,9 @@ def load_staged(wh: Warehouse, valid: dict[str, DataFrame], registry: DataFrame,
         {name: (lambda name=name, rows=rows: append(rows(), wh.path(name)))
          for name, rows in dims.items()})
     dim_product, dim_category = wh.read("dim_product"), wh.read("dim_category")
-    facts = wh.read("fact_sales")
     args = (new["branch_sale_item"], valid["branch_sale"], valid["branch_customer"],
             valid["branch_product"], registry, wh.read("dim_sale"), wh.read("dim_customer"),
-            dim_product, facts)
-    fact_seen = Observation(f"fact_candidates_{uuid.uuid4().hex}")
+            dim_product, wh.read("fact_sales"))
 
     def bridge() -> int:
         return append(W.load_bridge(new["branch_product_category"], valid["branch_product"],
@@ -129,13 +134,16 @@ def load_staged(wh: Warehouse, valid: dict[str, DataFrame], registry: DataFrame,
                       wh.path("dim_product_category"))
 
     def fact_rows() -> int:
-        return append(W.load_fact_sales(*args, as_of, candidates=fact_seen), wh.path("fact_sales"),
+        return append(W.load_fact_sales(*args, as_of), wh.path("fact_sales"),
                       partition_by=[FACT_PARTITION], sort_within=["branch_key", "sale_date"])
 
     added.update(run_together({"dim_product_category": bridge, "fact_sales": fact_rows}))
-    held = observed_count(fact_seen, lambda: W.fact_candidates(
-        new["branch_sale_item"], registry, facts).count()) - added["fact_sales"]
-    return added, held
+    return added
+
+
+def held_back(judged: dict[str, DataFrame]) -> DataFrame:
+    """Current lines that wait for their sale, customer or product, whether or not they break rules."""
+    return held_back_lines(*(judged[t] for t in ("branch_sale_item", "branch_sale", "branch_customer", "branch_product")))
 
 
 RUN_LOG_SCHEMA = ("run_id string, label string, as_of string, table_name string, "
@@ -158,8 +166,8 @@ def _log_run(wh: Warehouse, result: LoadResult, label: str, as_of: str | datetim
 
 def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                    as_of: str | datetime, set_aside: bool = False,
-                   label: str | None = None) -> LoadResult:
-    """Load every registered branch into the warehouse at ``root``.
+                   label: str | None = None, base: str | None = None) -> LoadResult:
+    """Load every registered branch into the warehouse at ``root``, which may extend one at ``base``.
 
     ``tables`` holds the extracts (``branch_registry`` and the six branch
     tables).  Current rows that break a rule stop the load before any
@@ -167,7 +175,7 @@ def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     the run's quarantine and the valid rows are loaded.
     """
     prepare(spark)
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, base)
     run_id = uuid.uuid4().hex[:12]
     staged_dir = wh.path(f"_staging/run={run_id}")
     # Judged rows are written once; checks, keys and every write read them.
@@ -179,7 +187,8 @@ def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     if rejected:
         append(quarantine_rows(staged), f"{staged_dir}/quarantine")
     valid = staged.valid
-    added, held = load_staged(wh, valid, tables["branch_registry"], as_of)
+    added = load_staged(wh, valid, tables["branch_registry"], as_of)
+    held = held_back({t: spark.read.parquet(f"{staged_dir}/judged/{t}") for t in BRANCH_TABLES}).count()
     result = LoadResult(run_id, added, held, rejected or 0, staged_dir)
     _log_run(wh, result, label or run_id, as_of)
     return result
@@ -200,11 +209,12 @@ def merge_snapshot(snapshot: DataFrame | None, changed: DataFrame) -> DataFrame:
 
 def incremental_run(spark: SparkSession, extracts: dict[str, DataFrame], root: str,
                     as_of: str | datetime, lookback: timedelta = timedelta(days=2),
-                    set_aside: bool = True, label: str | None = None) -> LoadResult:
+                    set_aside: bool = False, label: str | None = None) -> LoadResult:
     """One incremental load: read what changed since the last run, stage, load.
 
-    Each branch is read from the latest change stamp seen, less an overlap;
-    rows of the overlap that are stored already are no changes.  Lines held
+    Each branch is read from the latest change stamp seen, less an overlap, and
+    once: what was read is stored (``read_dir`` of the result) before it is
+    compared.  Rows of the overlap that are stored already are no changes.  Lines held
     back for a missing parent are kept, and load once the parent arrives, so
     no source is read again for them.  The rows read are appended to the
     branch change log.  The first run (or a run after the registry changed)
@@ -229,20 +239,23 @@ def incremental_run(spark: SparkSession, extracts: dict[str, DataFrame], root: s
     overlap = int(lookback.total_seconds())
     changed = {t: changed_since(extracts[t], marks.get(t), overlap) for t in BRANCH_TABLES}
     state = I.load_state(spark, root, registry)
-    if state is not None:
-        changed = {t: df.subtract(changed_since(state[t].select(*df.columns), marks.get(t), overlap))
-                   for t, df in changed.items()}
-    # Tables are read concurrently; the log keeps every change read.
     run_id = uuid.uuid4().hex[:12]
-    read_dir = wh.path(f"_changes/run={run_id}")
-    read = run_together({t: (lambda t=t: append(changed[t], f"{read_dir}/{t}"))
-                         for t in BRANCH_TABLES})
-    changed = {t: spark.read.schema(changed[t].schema).parquet(f"{read_dir}/{t}")
-               for t in BRANCH_TABLES}
+
+    def land(rows: dict[str, DataFrame], folder: str) -> tuple[dict[str, int], dict[str, DataFrame]]:
+        counts = run_together({t: (lambda t=t: append(rows[t], f"{folder}/{t}")) for t in BRANCH_TABLES})
+        return counts, {t: spark.read.schema(rows[t].schema).parquet(f"{folder}/{t}") for t in BRANCH_TABLES}
+
+    # The log keeps every change; in a first run all rows are changes.
+    log_dir = wh.path(f"_changes/run={run_id}")
+    read_dir = log_dir if state is None else wh.path(f"_read/run={run_id}")
+    read, changed = land(changed, read_dir)
+    if state is not None:
+        read, changed = land({t: df.subtract(changed_since(state[t].select(*df.columns), marks.get(t), overlap))
+                              for t, df in changed.items()}, log_dir)
 
     if state is not None and not any(read.values()):
         held = latest_version(spark, wh.path("_state/held_back")).count()
-        result = LoadResult(run_id, dict.fromkeys(WAREHOUSE_TABLES, 0), held, 0, read_dir)
+        result = LoadResult(run_id, dict.fromkeys(WAREHOUSE_TABLES, 0), held, 0, log_dir, read_dir)
         _log_run(wh, result, label or run_id, as_of)
         return result
     if state is None:
@@ -266,9 +279,8 @@ def incremental_run(spark: SparkSession, extracts: dict[str, DataFrame], root: s
                    .where(F.size("_violations") > 0).withColumnRenamed("_violations", "violations")
                    for t, df in judged.items()}
             append(quarantine_rows(Staged({}, {}, bad)), f"{staged_dir}/quarantine")
-        added, held = load_staged(wh, valid, registry, as_of, candidates=candidates)
-        result = LoadResult(run_id, added, held, rejected, staged_dir)
-        _log_run(wh, result, label or run_id, as_of)
+        added = load_staged(wh, valid, registry, as_of, candidates=candidates)
+        result = LoadResult(run_id, added, 0, rejected, staged_dir)
         held_before = latest_version(spark, wh.path("_state/held_back"))
         recheck = affected["branch_sale_item"]
         if held_before is not None:
@@ -279,10 +291,11 @@ def incremental_run(spark: SparkSession, extracts: dict[str, DataFrame], root: s
                       for t in BRANCH_TABLES})
         judged = {t: spark.read.parquet(f"{judged_dir}/{t}") for t in BRANCH_TABLES}
         lines = judged["branch_sale_item"].join(recheck, I.KEYS, "left_semi")
-    plain = {t: judged[t].drop("_violations") for t in BRANCH_TABLES}
-    held = held_back_lines(lines.drop("_violations"), plain["branch_sale"],
-                           plain["branch_customer"], plain["branch_product"])
-    held_path = write_version(held, wh.path("_state/held_back"))
+    held_path = write_version(held_back(dict(judged, branch_sale_item=lines)), wh.path("_state/held_back"))
+    result.read_dir = read_dir
+    if state is not None:
+        result.held_back = spark.read.parquet(held_path).count()
+        _log_run(wh, result, label or run_id, as_of)
     I.save_state(spark, root, judged_dir, registry)
     write_version(next_marks(marks_df, changed, spark.read.parquet(held_path)), wh.path("_marks"))
     return result
@@ -358,6 +371,6 @@ def monthly_backfill(spark: SparkSession, extracts: dict[str, DataFrame], root:
         subset = {t: (df.where(F.col("modified_date") < ts(upto))
                       if "modified_date" in df.columns else df)
                   for t, df in extracts.items()}
-        incremental_run(spark, subset, root, upto, lookback, label=label)
+        incremental_run(spark, subset, root, upto, lookback, set_aside=True, label=label)
     log = wh.read("_runs")
     return log.select(F.col("label").alias("month"), "table_name", "rows_added")

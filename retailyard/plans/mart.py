@@ -1,14 +1,15 @@
 """Refreshing the weekly mart for a chosen run of weeks.
 
-The mart is stored as snapshot versions, each partitioned by ``week_key``.
-A refresh recomputes the chosen weeks from the facts (reading only the fact
-months those weeks touch), keeps the other weeks' rows as they were, and
-commits the result as the next version, so readers see the old or the new
-mart and a week that lost all its sales disappears with the new version.
+Each refresh writes only its own weeks, each to a folder of its own, and then
+commits a new list of the folders that hold the current weeks.  Other weeks stay
+where they are and are neither read nor written.  Readers follow the newest list,
+so they see the old or the new mart, and a week that lost all its sales is no
+longer listed.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,30 @@ from retailyard.operators.keys import assign_keys, max_key
 from retailyard.operators.mart import calendar_from_dates, weekly_sales
 from retailyard.plans.load import Warehouse
 from retailyard.session import prepare
-from retailyard.sources.store import append, latest_version, write_version
+from retailyard.sources.store import append, latest_version, read_table, write_version
 
 MART_COLUMNS = ("weekly_sale_key", "week_key", "branch_key", "product_uid", "product_key",
                 "total_quantity", "total_revenue", "sales_count", "last_update")
 
 
+WEEKS = "week_key int, folder string, highest_key long"
+
+
+def current_weeks(spark: SparkSession, mart_path: str) -> dict[int, tuple[str, int]]:
+    """Folder and highest mart key of every week that the mart holds."""
+    listed = latest_version(spark, f"{mart_path}/weeks")
+    return {} if listed is None else {r["week_key"]: (r["folder"], r["highest_key"]) for r in listed.collect()}
+
+
+def read_weeks(spark: SparkSession, mart_path: str, week_keys: list[int] | None = None) -> DataFrame | None:
+    """Mart rows of ``week_keys`` (default: all weeks), or None if the mart has none of them."""
+    weeks = current_weeks(spark, mart_path)
+    folders = [folder for week, (folder, _) in sorted(weeks.items()) if week_keys is None or week in week_keys]
+    if not folders:
+        return None
+    return spark.read.option("basePath", f"{mart_path}/rows").parquet(*folders).select(*MART_COLUMNS)
+
+
 def ensure_calendar(wh: Warehouse, mart: Warehouse, as_of: str | datetime) -> DataFrame:
     """Add to the mart's ``dim_week`` the weeks the warehouse dates span that it lacks."""
     existing = mart.read("dim_week")
@@ -64,19 +83,24 @@ def refresh_mart(spark: SparkSession, root: str, week_keys: list[int],
     fresh = weekly_sales(facts, wh.read("dim_product")).where(F.col("week_key").isin(week_keys))
 
     mart_path = mart.path("fact_weekly_sales")
-    current = latest_version(spark, mart_path)
+    listed = current_weeks(spark, mart_path)
+    current = read_weeks(spark, mart_path, week_keys)
     grain = ["week_key", "branch_key", "product_key"]
-    if current is not None:
-        current = current.drop("v")
-        old_keys = current.where(F.col("week_key").isin(week_keys)).select(*grain, "weekly_sale_key")
-        kept = fresh.join(old_keys, grain, "inner")
-        new = fresh.join(old_keys, grain, "left_anti")
-        others = current.where(~F.col("week_key").isin(week_keys))
+    highest = max((key for _, key in listed.values()), default=0)
+    if current is None:
+        refreshed = assign_keys(fresh, "weekly_sale_key", grain, start=highest)
     else:
-        kept, new, others = None, fresh, None
-    new = assign_keys(new, "weekly_sale_key", grain, start=max_key(current, "weekly_sale_key"))
-    refreshed = new if kept is None else kept.unionByName(new)
-    refreshed = refreshed.withColumn("last_update", ts(as_of)).select(*MART_COLUMNS)
-    result = refreshed if others is None else others.select(*MART_COLUMNS).unionByName(refreshed)
-    target = write_version(result, mart_path, partition_by=["week_key"])
-    return spark.read.parquet(target).where(F.col("week_key").isin(week_keys)).select(*MART_COLUMNS)
+        old_keys = current.select(*grain, "weekly_sale_key")
+        refreshed = fresh.join(old_keys, grain, "inner").unionByName(
+            assign_keys(fresh.join(old_keys, grain, "left_anti"), "weekly_sale_key", grain, start=highest))
+    run = f"{mart_path}/rows/run={uuid.uuid4().hex[:12]}"
+    (refreshed.withColumn("last_update", ts(as_of)).select(*MART_COLUMNS)
+     .write.mode("errorifexists").partitionBy("week_key").parquet(run))
+    written = read_table(spark, run)
+    found = [] if written is None else written.groupBy("week_key").agg(F.max("weekly_sale_key").alias("key")).collect()
+    listed = {week: kept for week, kept in listed.items() if week not in week_keys}
+    listed |= {r["week_key"]: (f"{run}/week_key={r['week_key']}", r["key"]) for r in found}
+    write_version(spark.createDataFrame([(week, *kept) for week, kept in listed.items()], WEEKS).coalesce(1),
+                  f"{mart_path}/weeks")
+    rows = read_weeks(spark, mart_path, week_keys)
+    return refreshed.withColumn("last_update", ts(as_of)).select(*MART_COLUMNS).where("false") if rows is None else rows

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from retailyard.operators import warehouse_sql as S
 from retailyard.operators.quality import validate
 from retailyard.plans import jobs
 from retailyard.plans import load as L
-from retailyard.plans.mart import refresh_mart
+from retailyard.plans.mart import read_weeks, refresh_mart
 from retailyard.plans.restore import restore_job
 from retailyard.session import fresh_dir
 from retailyard.sources.extracts import changed_before
@@ -99,9 +101,9 @@ def test_load_stops_on_bad_rows_unless_set_aside(spark):
 def test_incremental_runs_read_only_what_changed(spark):
     t = jobs.tables(spark, SMALL)
     root = fresh_dir(spark, "test-inc")
-    first = L.incremental_run(spark, changed_before(t, jobs.MARK), root, jobs.MARK)
-    second = L.incremental_run(spark, t, root, jobs.AS_OF)
-    third = L.incremental_run(spark, t, root, jobs.AS_OF)
+    first = L.incremental_run(spark, changed_before(t, jobs.MARK), root, jobs.MARK, set_aside=True)
+    second = L.incremental_run(spark, t, root, jobs.AS_OF, set_aside=True)
+    third = L.incremental_run(spark, t, root, jobs.AS_OF, set_aside=True)
     full = dict(duck(S.ROWS_ADDED_SQL, SMALL))
     for table in L.WAREHOUSE_TABLES:
         assert first.rows_added[table] + second.rows_added[table] == full[table], table
@@ -122,8 +124,13 @@ def test_mart_refresh_replaces_only_its_weeks(spark):
     second = refresh_mart(spark, wh.root, jobs.MART_WEEKS, jobs.AS_OF, mart_root=mart)
     for r in second.collect():
         assert first[(r["week_key"], r["branch_key"], r["product_uid"])] == r["weekly_sale_key"]
-    from retailyard.sources.store import latest_version
-    whole = latest_version(spark, f"{mart}/fact_weekly_sales")
+    whole = read_weeks(spark, f"{mart}/fact_weekly_sales")
+    # The second refresh wrote its own weeks; the others still stand where the first one wrote them.
+    weeks_of = {}
+    for file in whole.inputFiles():
+        run, week = re.search(r"/run=(\w+)/week_key=(\d+)/", file).groups()
+        weeks_of.setdefault(run, set()).add(int(week))
+    assert sorted(weeks_of.values(), key=len) == [{202449, 202450}, set(jobs.MART_WEEKS)]
     assert whole.where(F.col("week_key").isin(202449, 202450)).count() == \
         len([k for k in first if k[0] in (202449, 202450)])
     keys = [r[0] for r in whole.select("weekly_sale_key").collect()]
