@@ -28,7 +28,9 @@ from retailyard.llm.words import KnownWords
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 150_000
+CACHED_WORDS = 50_000
+#: Bytes of text encoded at a time; their words take many times as much memory.
+PORTION = 1_000_000
 BATCH_WORDS = 2_000
 WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
@@ -145,7 +147,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
         with open(SparkFiles.get(name), "rb") as file:
             pieces = Pieces(file.read())
         for batch in batches:
-            for part in portions(batch):
+            for part in portions(batch, PORTION):
                 texts = part.column("text")
                 null = texts.is_null().to_numpy(zero_copy_only=False)
                 ids, agrees, restored = pieces.encode([t or "" for t in texts.to_pylist()])
