@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -124,6 +125,81 @@ def late_arrivals(sales: DataFrame, stored_sales: DataFrame) -> DataFrame:
         (F.max("lag") / 86400).alias("max_lag_days"))
 
 
+#: Accuracy of the quantile sketch: the share of lines that it catches is within 0.02 percentage points.
+QUANTILE_SIZE = 32_768
+
+
+def refresh_horizon(lines: DataFrame, sales: DataFrame, stored_lines: DataFrame, stored_sales: DataFrame,
+                    share: float = 0.999) -> DataFrame:
+    """Per branch, the number of late lines and how many days back one must look to catch ``share`` of them.
+
+    A line has arrived once both it and its sale are stored, and is late if
+    that takes over a day from the sale.  The lags of a branch are summarised in
+    a sketch of a fixed size; up to some ten thousand late lines it is exact.
+    """
+    arrival = F.min("modified_date").alias
+    line_arrival = stored_lines.groupBy("branch_key", "id").agg(arrival("line_arrival"))
+    sale_arrival = stored_sales.groupBy("branch_key", "id").agg(arrival("sale_arrival"))
+    sold = (sales.select("branch_key", "id", "sale_date").join(sale_arrival, ["branch_key", "id"])
+            .withColumnRenamed("id", "sale_id"))
+    lag = (F.unix_micros(F.greatest("line_arrival", "sale_arrival")) - F.unix_micros("sale_date")) / 86400e6
+    late = (lines.select("branch_key", "id", "sale_id").join(line_arrival, ["branch_key", "id"])
+            .join(sold, ["branch_key", "sale_id"]).select("branch_key", lag.alias("lag")).where("lag > 1"))
+    return late.groupBy("branch_key").agg(
+        F.count("*").alias("late_lines"),
+        F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("lag", QUANTILE_SIZE), F.lit(share)).alias("horizon_days"))
+
+
+#: Uid column of each warehouse table, and the branch table and column that it comes from.
+SOURCES = {"dim_customer": ("customer_uid", "branch_customer"), "dim_category": ("category_uid", "branch_category"),
+           "dim_product": ("product_uid", "branch_product"), "dim_sale": ("sale_uid", "branch_sale"),
+           "dim_product_category": ("source_uid", "branch_product_category"),
+           "fact_sales": ("sale_item_uid", "branch_sale_item")}
+
+
+def deleted_at_source(warehouse: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
+    """Warehouse rows whose uid no stored branch row carries any more.
+
+    Facts come with their branch, ISO week and revenue, which reports still count.
+    """
+    frames = []
+    for name, (uid, source) in SOURCES.items():
+        left = stored[source].select(F.col(TABLES[source].uid).alias(uid))
+        fact = name == "fact_sales"
+        frames.append(warehouse[name].join(left, uid, "left_anti").select(
+            F.lit(name).alias("table_name"), F.col(uid).alias("uid"),
+            (F.col("branch_key") if fact else F.lit(None)).cast("int").alias("branch_key"),
+            (iso_week_key("sale_date") if fact else F.lit(None)).cast("int").alias("week_key"),
+            (F.col("line_total") if fact else F.lit(None)).cast("decimal(14,2)").alias("revenue")))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def baskets(facts: DataFrame) -> DataFrame:
+    """The different products of every sale, as a sorted list."""
+    return facts.groupBy("sale_uid").agg(F.sort_array(F.collect_set("product_key")).alias("products"))
+
+
+def bought_together(sold: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """How often two products are in one sale, for all pairs that ever are, and their lift.
+
+    ``sold`` holds the :func:`baskets`.  A lift over 1 means that the two are
+    bought together more often than their own sales explain.
+    """
+    sales = sold.count()
+    single = (sold.select(F.explode("products").alias("product_key")).groupBy("product_key").agg(F.count("*").alias("sales"))
+              .join(dim_product.select("product_key", "product_uid"), "product_key")
+              .select("product_key", F.struct("product_uid", "sales").alias("product")))
+    pairs = (sold.select("products", F.posexplode("products").alias("at", "one"))
+             .select("one", F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("other"))
+             .groupBy("one", "other").agg(F.count("*").alias("sales_together")))
+    both = (pairs.join(single.toDF("one", "p"), "one").join(single.toDF("other", "q"), "other")
+            .select("sales_together", F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")))
+    return both.select(
+        F.col("a.product_uid").alias("product_uid_a"), F.col("b.product_uid").alias("product_uid_b"), "sales_together",
+        F.col("a.sales").alias("sales_a"), F.col("b.sales").alias("sales_b"),
+        (F.col("sales_together").cast("double") * sales / (F.col("a.sales").cast("double") * F.col("b.sales"))).alias("lift"))
+
+
 def sale_totals(sales: DataFrame, lines: DataFrame, as_of: str | datetime) -> DataFrame:
     """Sale headers with ``in_total`` refreshed to the sum of their lines.
 

@@ -82,6 +82,16 @@ SELECT branch_key, week_key, count(*) AS sales, count(*) FILTER (WHERE secs > 86
        max(secs) / 86400 AS max_lag_days
 FROM lag GROUP BY 1, 2"""
 
+REFRESH_HORIZON_SQL = _with_valid("branch_sale", "branch_sale_item") + """
+, line_arrival AS (SELECT branch_key, id, min(modified_date) AS a FROM branch_sale_item GROUP BY 1, 2)
+, sale_arrival AS (SELECT branch_key, id, min(modified_date) AS a FROM branch_sale GROUP BY 1, 2)
+, lags AS (SELECT l.branch_key, (epoch_us(greatest(la.a, sa.a)) - epoch_us(s.sale_date)) / 86400e6 AS days
+           FROM valid_branch_sale_item l JOIN line_arrival la USING (branch_key, id)
+           JOIN valid_branch_sale s ON s.branch_key = l.branch_key AND s.id = l.sale_id
+           JOIN sale_arrival sa ON sa.branch_key = s.branch_key AND sa.id = s.id)
+SELECT branch_key, count(*) AS late_lines, quantile_disc(days, 0.999) AS horizon_days
+FROM lags WHERE days > 1 GROUP BY 1"""
+
 CROSS_BRANCH_UID_CONFLICTS_SQL = "WITH " + ",\n".join(current_cte(t) for t in _ALL) + "\n" + \
     " UNION ALL ".join(
         f"SELECT '{t}' AS table_name, {uid} AS uid, "

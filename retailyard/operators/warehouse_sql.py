@@ -156,3 +156,22 @@ SELECT {iso_week("week_start_date")} AS week_key, week_start_date,
        CAST(isoyear(week_start_date) AS INTEGER) AS year, CAST(week(week_start_date) AS INTEGER) AS iso_week,
        {AS_OF} AS load_date
 FROM weeks"""
+
+#: Exact counts; the job estimates them.
+ACTIVE_CUSTOMERS_SQL = LOADED_CTES + f"""
+, weeks AS (SELECT CAST(unnest(generate_series(date_trunc('week', CAST(min(sale_date) AS DATE)),
+                                               CAST(max(sale_date) AS DATE), INTERVAL 7 DAY)) AS DATE) AS monday FROM facts)
+SELECT {iso_week("monday")} AS week_key, branch_key * own AS branch_key,
+       CAST(count(DISTINCT customer_uid) AS DOUBLE) AS customers, CAST(count(DISTINCT sale_uid) AS DOUBLE) AS sales
+FROM weeks JOIN facts ON CAST(sale_date AS DATE) BETWEEN monday - 84 AND monday + 6, (VALUES (0), (1)) AS scope(own)
+GROUP BY 1, 2"""
+
+BOUGHT_TOGETHER_SQL = LOADED_CTES + """
+, sold AS (SELECT DISTINCT sale_uid, product_uid FROM facts)
+, single AS (SELECT product_uid, count(*) AS sales FROM sold GROUP BY 1)
+, pairs AS (SELECT a.product_uid AS product_uid_a, b.product_uid AS product_uid_b, count(*) AS sales_together
+            FROM sold a JOIN sold b ON a.sale_uid = b.sale_uid AND a.product_uid < b.product_uid GROUP BY 1, 2)
+SELECT product_uid_a, product_uid_b, sales_together, a.sales AS sales_a, b.sales AS sales_b,
+       CAST(sales_together AS DOUBLE) * (SELECT count(DISTINCT sale_uid) FROM sold)
+         / (CAST(a.sales AS DOUBLE) * b.sales) AS lift
+FROM pairs JOIN single a ON a.product_uid = product_uid_a JOIN single b ON b.product_uid = product_uid_b"""

@@ -31,7 +31,7 @@ from retailyard.operators.keys import with_uid
 from retailyard.operators.maintenance import blocked_deletes, cascade_delete, conform
 from retailyard.operators.restore import restore_branch as restore_tables
 from retailyard.plans import load as L
-from retailyard.plans.mart import refresh_mart
+from retailyard.plans.mart import refresh_activity, refresh_mart
 from retailyard.plans.restore import prove_restore, restore_job, warehouse_tables
 from retailyard.plans.stage import stage_extracts, writer_to
 from retailyard.plans.sync import rows_by_branch, synchronise
@@ -471,6 +471,13 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.late_arrivals(s.valid["branch_sale"], s.stored["branch_sale"])
 
 
+def refresh_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch: late sale lines, and how many days back loads must reach to catch 99.9% of them."""
+    s = staged(spark, tables_dir, only=("branch_sale", "branch_sale_item"))
+    return R.refresh_horizon(s.valid["branch_sale_item"], s.valid["branch_sale"],
+                             s.stored["branch_sale_item"], s.stored["branch_sale"])
+
+
 def sale_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid sale headers with their total refreshed from their valid lines and restamped,
     written as a new snapshot."""
@@ -545,6 +552,19 @@ def approx_weekly_sales_count(spark: SparkSession, tables_dir: str) -> DataFrame
     return M.approx_weekly_sales_count(warehouse(spark, tables_dir).read("fact_sales"))
 
 
+def active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different customers and sales per branch, and of the whole chain, in every run of 13 weeks."""
+    wh = warehouse(spark, tables_dir)
+    return M.active_customers(refresh_activity(spark, wh.root, AS_OF, mart_root=fresh_dir(spark, "mart")))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pairs of products that customers have bought in one sale, with counts and lift."""
+    wh, path = warehouse(spark, tables_dir), f"{fresh_dir(spark, 'baskets')}/baskets"
+    R.baskets(wh.read("fact_sales")).write.parquet(path)
+    return R.bought_together(spark.read.parquet(path), wh.read("dim_product"))
+
+
 def mart_refresh_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart refreshed for ISO weeks 202451 to 202503."""
     wh = warehouse(spark, tables_dir)

@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from retailyard.functions.columns import ts
 from retailyard.operators.keys import assign_keys, max_key
-from retailyard.operators.mart import calendar_from_dates, weekly_sales
+from retailyard.operators.mart import calendar_from_dates, weekly_activity, weekly_sales
 from retailyard.plans.load import Warehouse
 from retailyard.session import prepare
 from retailyard.sources.store import append, latest_version, read_table, write_version
 
 MART_COLUMNS = ("weekly_sale_key", "week_key", "branch_key", "product_uid", "product_key",
                 "total_quantity", "total_revenue", "sales_count", "last_update")
-
+ACTIVITY = "week_key int, branch_key int, week_start_date date, customers binary, sales binary, last_update timestamp"
+ACTIVITY_COLUMNS = tuple(column.split()[0] for column in ACTIVITY.split(", "))
 
 WEEKS = "week_key int, folder string, highest_key long"
 
@@ -35,13 +36,14 @@ def current_weeks(spark: SparkSession, mart_path: str) -> dict[int, tuple[str, i
     return {} if listed is None else {r["week_key"]: (r["folder"], r["highest_key"]) for r in listed.collect()}
 
 
-def read_weeks(spark: SparkSession, mart_path: str, week_keys: list[int] | None = None) -> DataFrame | None:
+def read_weeks(spark: SparkSession, mart_path: str, week_keys: list[int] | None = None,
+               columns: tuple[str, ...] = MART_COLUMNS) -> DataFrame | None:
     """Mart rows of ``week_keys`` (default: all weeks), or None if the mart has none of them."""
     weeks = current_weeks(spark, mart_path)
     folders = [folder for week, (folder, _) in sorted(weeks.items()) if week_keys is None or week in week_keys]
     if not folders:
         return None
-    return spark.read.option("basePath", f"{mart_path}/rows").parquet(*folders).select(*MART_COLUMNS)
+    return spark.read.option("basePath", f"{mart_path}/rows").parquet(*folders).select(*columns)
 
 
 def ensure_calendar(wh: Warehouse, mart: Warehouse, as_of: str | datetime) -> DataFrame:
@@ -54,6 +56,62 @@ def ensure_calendar(wh: Warehouse, mart: Warehouse, as_of: str | datetime) -> Da
     return mart.read("dim_week")
 
 
+def facts_of_weeks(wh: Warehouse, mart: Warehouse, week_keys: list[int], as_of: str | datetime) -> DataFrame:
+    """Facts of the months that ``week_keys`` span, cut to the days from the first week to the last.
+
+    Fails if the calendar lacks one of the weeks.
+    """
+    calendar = ensure_calendar(wh, mart, as_of)
+    weeks = calendar.where(F.col("week_key").isin(week_keys)).select(
+        "week_key", "week_start_date", "week_end_date").collect()   # at most len(week_keys) rows
+    missing = sorted(set(week_keys) - {r["week_key"] for r in weeks})
+    if missing:
+        raise ValueError(f"weeks not in the calendar: {missing}")
+    lo = min(r["week_start_date"] for r in weeks)
+    hi = max(r["week_end_date"] for r in weeks)
+    months = sorted({y * 100 + m for y in range(lo.year, hi.year + 1) for m in range(1, 13)
+                     if lo.year * 100 + lo.month <= y * 100 + m <= hi.year * 100 + hi.month})
+    return (wh.read("fact_sales")
+            .where(F.col("sale_month").isin(months))            # partition pruning
+            .where((F.to_date("sale_date") >= F.lit(lo)) & (F.to_date("sale_date") <= F.lit(hi))))
+
+
+def replace_weeks(rows: DataFrame, path: str, week_keys: list[int], key: str | None = None) -> None:
+    """Store ``rows`` as the new content of ``week_keys`` and list their folders as current.
+
+    ``key`` names the column whose highest value the list keeps for each week.
+    """
+    spark = rows.sparkSession
+    run = f"{path}/rows/run={uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").partitionBy("week_key").parquet(run)
+    written = read_table(spark, run)
+    highest = F.max(key) if key else F.lit(0)
+    found = [] if written is None else written.groupBy("week_key").agg(highest.alias("key")).collect()
+    listed = {week: kept for week, kept in current_weeks(spark, path).items() if week not in week_keys}
+    listed |= {r["week_key"]: (f"{run}/week_key={r['week_key']}", r["key"]) for r in found}
+    write_version(spark.createDataFrame([(week, *kept) for week, kept in listed.items()], WEEKS).coalesce(1),
+                  f"{path}/weeks")
+
+
+def refresh_activity(spark: SparkSession, root: str, as_of: str | datetime, week_keys: list[int] | None = None,
+                     mart_root: str | None = None) -> DataFrame:
+    """Replace the mart's summaries of who bought, for ``week_keys`` (default: all weeks); return all of them.
+
+    See :func:`retailyard.operators.mart.weekly_activity`.
+    """
+    prepare(spark)
+    wh, mart = Warehouse(spark, root), Warehouse(spark, mart_root or root)
+    if week_keys is None:
+        week_keys = [r["week_key"] for r in ensure_calendar(wh, mart, as_of).select("week_key").collect()]
+    path = mart.path("weekly_activity")
+    if week_keys:
+        facts = facts_of_weeks(wh, mart, week_keys, as_of)
+        fresh = weekly_activity(facts).where(F.col("week_key").isin(week_keys))
+        replace_weeks(fresh.withColumn("last_update", ts(as_of)).select(*ACTIVITY_COLUMNS), path, week_keys)
+    stored = read_weeks(spark, path, columns=ACTIVITY_COLUMNS)
+    return spark.createDataFrame([], ACTIVITY) if stored is None else stored
+
+
 def refresh_mart(spark: SparkSession, root: str, week_keys: list[int],
                  as_of: str | datetime, mart_root: str | None = None) -> DataFrame:
     """Replace the mart rows of ``week_keys`` with fresh weekly sales.
@@ -67,19 +125,7 @@ def refresh_mart(spark: SparkSession, root: str, week_keys: list[int],
     prepare(spark)
     wh = Warehouse(spark, root)
     mart = Warehouse(spark, mart_root or root)
-    calendar = ensure_calendar(wh, mart, as_of)
-    weeks = calendar.where(F.col("week_key").isin(week_keys)).select(
-        "week_key", "week_start_date", "week_end_date").collect()   # at most len(week_keys) rows
-    missing = sorted(set(week_keys) - {r["week_key"] for r in weeks})
-    if missing:
-        raise ValueError(f"weeks not in the calendar: {missing}")
-    lo = min(r["week_start_date"] for r in weeks)
-    hi = max(r["week_end_date"] for r in weeks)
-    months = sorted({y * 100 + m for y in range(lo.year, hi.year + 1) for m in range(1, 13)
-                     if lo.year * 100 + lo.month <= y * 100 + m <= hi.year * 100 + hi.month})
-    facts = (wh.read("fact_sales")
-             .where(F.col("sale_month").isin(months))            # partition pruning
-             .where((F.to_date("sale_date") >= F.lit(lo)) & (F.to_date("sale_date") <= F.lit(hi))))
+    facts = facts_of_weeks(wh, mart, week_keys, as_of)
     fresh = weekly_sales(facts, wh.read("dim_product")).where(F.col("week_key").isin(week_keys))
 
     mart_path = mart.path("fact_weekly_sales")
@@ -93,14 +139,7 @@ def refresh_mart(spark: SparkSession, root: str, week_keys: list[int],
         old_keys = current.select(*grain, "weekly_sale_key")
         refreshed = fresh.join(old_keys, grain, "inner").unionByName(
             assign_keys(fresh.join(old_keys, grain, "left_anti"), "weekly_sale_key", grain, start=highest))
-    run = f"{mart_path}/rows/run={uuid.uuid4().hex[:12]}"
-    (refreshed.withColumn("last_update", ts(as_of)).select(*MART_COLUMNS)
-     .write.mode("errorifexists").partitionBy("week_key").parquet(run))
-    written = read_table(spark, run)
-    found = [] if written is None else written.groupBy("week_key").agg(F.max("weekly_sale_key").alias("key")).collect()
-    listed = {week: kept for week, kept in listed.items() if week not in week_keys}
-    listed |= {r["week_key"]: (f"{run}/week_key={r['week_key']}", r["key"]) for r in found}
-    write_version(spark.createDataFrame([(week, *kept) for week, kept in listed.items()], WEEKS).coalesce(1),
-                  f"{mart_path}/weeks")
+    replace_weeks(refreshed.withColumn("last_update", ts(as_of)).select(*MART_COLUMNS), mart_path, week_keys,
+                  "weekly_sale_key")
     rows = read_weeks(spark, mart_path, week_keys)
     return refreshed.withColumn("last_update", ts(as_of)).select(*MART_COLUMNS).where("false") if rows is None else rows

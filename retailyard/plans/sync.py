@@ -17,7 +17,7 @@ from retailyard.functions.columns import iso_week_key
 from retailyard.model import BRANCH_TABLES
 from retailyard.operators.keys import max_key
 from retailyard.plans.load import Warehouse, incremental_run
-from retailyard.plans.mart import refresh_mart
+from retailyard.plans.mart import refresh_activity, refresh_mart
 from retailyard.sources.store import latest_version, write_version
 
 RUN = "branch_key long, rows_read long, facts_added long, lines_waiting long, weeks_refreshed long"
@@ -46,6 +46,7 @@ def refresh_new_weeks(spark: SparkSession, root: str, as_of: str | datetime) ->
     if weeks:
         highest = max_key(new, "sale_item_key")
         refresh_mart(spark, root, weeks, as_of, mart_root=f"{root}/mart")
+        refresh_activity(spark, root, as_of, weeks, mart_root=f"{root}/mart")
         write_version(spark.createDataFrame([(highest,)], "sale_item_key long").coalesce(1), marks)
     return weeks
 

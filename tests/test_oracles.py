@@ -23,6 +23,7 @@ CASES = {
     "sale_totals": (jobs.sale_totals, R.SALE_TOTALS_SQL),
     "weeks_to_refresh": (jobs.weeks_to_refresh, R.WEEKS_TO_REFRESH_SQL),
     "weekly_discounts": (jobs.weekly_discounts, R.WEEKLY_DISCOUNTS_SQL),
+    "refresh_horizon": (jobs.refresh_horizon, R.REFRESH_HORIZON_SQL),
     "late_arrivals": (jobs.late_arrivals, R.LATE_ARRIVALS_SQL),
     "cross_branch_uid_conflicts": (jobs.cross_branch_uid_conflicts,
                                    R.CROSS_BRANCH_UID_CONFLICTS_SQL),

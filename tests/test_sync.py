@@ -8,9 +8,9 @@ from comparison import ODD, SMALL, normalise
 
 from retailyard.functions.columns import iso_week_key
 from retailyard.model import BRANCH_TABLES
-from retailyard.operators.mart import weekly_sales
+from retailyard.operators.mart import active_customers, weekly_sales
 from retailyard.plans import jobs, load, sync
-from retailyard.plans.mart import read_weeks
+from retailyard.plans.mart import ACTIVITY_COLUMNS, read_weeks
 from retailyard.session import fresh_dir
 from retailyard.sources.extracts import changed_before
 
@@ -74,6 +74,9 @@ def test_a_stopped_run_is_made_good(spark, monkeypatch):
     mart = read_weeks(spark, f"{root}/mart/fact_weekly_sales")
     assert normalise(mart.select(*columns).collect()) == normalise(
         weekly_sales(wh.read("fact_sales"), wh.read("dim_product")).select(*columns).collect())
+    # So are the summaries of customers and sales.
+    activity = read_weeks(spark, f"{root}/mart/weekly_activity", columns=ACTIVITY_COLUMNS)
+    assert normalise(active_customers(activity).collect()) == normalise(jobs.active_customers(spark, SMALL).collect())
     # Weeks without new facts were not written again.
     late = wh.read("fact_sales").where("sale_item_key > " + str(
         spark.read.parquet(f"{root}/mart/facts_seen/v=1").first()[0])).select(iso_week_key("sale_date")).distinct()

@@ -73,6 +73,7 @@ def test_dates_facts_bridge(spark, folder):
     ("branch_registry", S.BRANCH_REGISTRY_SQL, None),
     ("customer_weekly_sales", S.CUSTOMER_WEEKLY_SALES_SQL, None),
     ("dim_week", S.DIM_WEEK_SQL, None),
+    ("bought_together", S.BOUGHT_TOGETHER_SQL, None),
 ])
 def test_reports_over_the_warehouse(spark, folder, name, sql, cols):
     same_rows(getattr(jobs, name)(spark, folder), sql, folder, cols)
