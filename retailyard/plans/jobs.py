@@ -26,6 +26,7 @@ from retailyard.operators import quality as Q
 from retailyard.operators import reports as R
 from retailyard.operators import warehouse as W
 from retailyard.operators.current import current_rows, keep_first
+from retailyard.operators.forecast import forecast_categories, forecast_errors
 from retailyard.operators.history import dimension_history as build_history
 from retailyard.operators.keys import with_uid
 from retailyard.operators.maintenance import blocked_deletes, cascade_delete, conform
@@ -46,6 +47,7 @@ MARK = "2025-07-01 00:00:00"
 SEED = 42
 RESTORE_BRANCH = 2
 RESTORE_START, RESTORE_END = date(2024, 12, 30), date(2025, 2, 2)
+FORECAST_WEEK = 202540
 MART_WEEKS = [202451, 202452, 202501, 202502, 202503]
 SYNC_UNTIL = ("2025-11-01 00:00:00", "2025-12-01 00:00:00", None, None)
 
@@ -547,6 +549,26 @@ def weekly_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    wh.read("dim_category"))
 
 
+def _forecast(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of a forecast from ISO week 202540 on, with its errors against the sales that followed."""
+    out = fresh_dir(spark, "forecast")
+    weekly_category_sales(spark, tables_dir).write.parquet(f"{out}/weekly")
+    weekly = spark.read.parquet(f"{out}/weekly")
+    forecast_categories(weekly, FORECAST_WEEK).write.parquet(f"{out}/forecast")
+    forecast_errors(spark.read.parquet(f"{out}/forecast"), weekly).write.parquet(f"{out}/errors")
+    return out
+
+
+def forecast_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected quantity per branch and category in the 13 weeks from ISO week 202540 on, for ordering goods."""
+    return spark.read.parquet(f"{_forecast(spark, tables_dir)}/forecast")
+
+
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast's squared error per branch, beside that of repeating last year's sales."""
+    return spark.read.parquet(f"{_forecast(spark, tables_dir)}/errors")
+
+
 def approx_weekly_sales_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct sales per ISO week and branch (HyperLogLog++, about 1% error)."""
     return M.approx_weekly_sales_count(warehouse(spark, tables_dir).read("fact_sales"))
