@@ -14,16 +14,16 @@ Files, blocks and documents follow in the order of doc_id.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import uuid
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,15 +31,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from retailyard.llm.tables import portions, stored, table
-from retailyard.llm.words import KnownWords
 from retailyard.session import fresh_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
-CACHED_WORDS = 250_000
-#: Punctuation that a tokenizer separates from the letters before it.
-CLOSING = b".,;:!?"
-SMALL = re.compile("[a-zß-öø-ÿ]+")
+#: Words whose ids are kept, beside those of the texts at hand.
+KNOWN_WORDS = 500_000
+#: Bytes of text encoded at a time.
+PORTION = 16_000_000
+#: Punctuation between a letter and white space, which a tokenizer separates from the word.
+CLOSING = r"([A-Za-zß-öø-ÿ])([!-&(-/:;=?@\[-`{}~]+(?:\s|$))"
+SMALL = "^[a-zß-öø-ÿ]+$"
+#: What the strings of special tokens start with.
+SPECIAL = "<|"
 BLOCK_IDS = 1 << 20
 HEAD = struct.Struct("<4Q")
 #: Stands for a missing doc_id in a file.
@@ -68,7 +72,7 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 class Words:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts word by word, and keeps the ids of words for when they come again.
 
     For tokenizers that drop white space, ignore case, take a run of letters for
     a word and mark the last token of each.
@@ -81,46 +85,50 @@ class Words:
         self.small.normalizer = None
         self.small.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.known = KnownWords(CACHED_WORDS)
         mark = self.tokenizer.model.end_of_word_suffix or "\0"
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(mark)]] = True
+        self.words = pa.array([], pa.string())
+        self.ids = pa.array([], pa.list_(pa.uint32()))
         sample = "Words of SMALL letters: straße, déjà? vu! a.b ÿ;"
-        if self.encode([sample.encode()], 0)[0][:-4] != next(self._ids(self.tokenizer, [sample.encode()])):
+        if self.encode(pa.array([sample]), 0)[0][:-1].tolist() != self.tokenizer.encode(sample, add_special_tokens=False).ids:
             raise ValueError("the tokenizer doesn't encode word by word")
 
-    def encode(self, texts: Iterable[bytes], end: int) -> list[bytes]:
-        """Ids of each text, then ``end``, as native 32-bit numbers."""
-        split = [t.split() for t in texts]
-        self.known.make_room()
-        self._learn(self.known.missing(chain.from_iterable(split)))
-        ids, last = self.known.recent.__getitem__, array("I", [end]).tobytes()
-        return [b"".join(map(ids, words)) + last for words in split]
-
-    def _learn(self, new: set[bytes]) -> None:
-        """Encode new words.  Those with capitals or closing punctuation are put together from known parts."""
-        parts = {}
-        for word in new:
-            core = word.rstrip(CLOSING)
-            small = core.lower()
-            if small != word and SMALL.fullmatch(small.decode()):
-                parts[word] = small, word[len(core):]
-        single = self.known.missing(chain(new.difference(parts), chain.from_iterable(parts.values())))
-        letters = [w for w in single if SMALL.fullmatch(w.decode())]
-        known = self.known.recent
+    def encode(self, texts: pa.StringArray, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, ``end`` after each, and the number of ids of each text."""
+        # The strings of special tokens count only as they are written.
+        texts = pc.if_else(pc.match_substring(texts, SPECIAL), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, CLOSING, r"\1 \2"))
+        words = split.flatten().dictionary_encode()
+        self._learn(words.dictionary)
+        ids = self.ids.take(pc.index_in(words.dictionary, value_set=self.words)).take(words.indices)
+        after_word = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
+        ends = after_word[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
+        return np.insert(ids.flatten().to_numpy(), ends[1:], end), np.diff(ends) + 1
+
+    def _learn(self, words: pa.StringArray) -> None:
+        """Encode those of the distinct ``words`` that are new."""
+        new = words.filter(pc.invert(pc.is_in(words, value_set=self.words)))
+        if len(self.words) + len(new) > KNOWN_WORDS:
+            again = pc.is_in(self.words, value_set=words)
+            self.words, self.ids = self.words.filter(again), self.ids.filter(again)
+        is_small = pc.match_substring_regex(new, SMALL)
+        letters, others = new.filter(is_small), new.filter(pc.invert(is_small))
         # Many words in one text take less time than one by one; their last tokens tell them apart.
-        groups = [letters[at:at + 1_000] for at in range(0, len(letters), 1_000)]
-        for words, ids in zip(groups, self._ids(self.small, [b" ".join(g) for g in groups])):
-            ends = (np.flatnonzero(self.ends_word[np.frombuffer(ids, np.uint32)]) * 4 + 4).tolist()
-            known.update(zip(words, (ids[a:b] for a, b in zip([0, *ends], ends)), strict=True))
-        single.difference_update(letters)
-        known.update(zip(single, self._ids(self.tokenizer, single)))
-        known.update((word, known[small] + known[closing]) for word, (small, closing) in parts.items())
+        ids = self._ids(self.small, [" ".join(letters[at:at + 1_000].to_pylist()) for at in range(0, len(letters), 1_000)])
+        ids = np.frombuffer(b"".join(ids), np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(letters):
+            raise ValueError("the tokenizer doesn't mark the last token of each word")
+        single = self._ids(self.tokenizer, others.to_pylist())
+        ends = np.concatenate([[0], ends, len(ids) + np.cumsum([len(i) // 4 for i in single], dtype=np.int64)])
+        found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([ids, np.frombuffer(b"".join(single), np.uint32)]))
+        self.words = pa.concat_arrays([self.words, letters, others])
+        self.ids = pa.concat_arrays([self.ids, found.cast(self.ids.type)])
 
     @staticmethod
-    def _ids(tokenizer: Tokenizer, texts: Iterable[bytes]) -> Iterator[bytes]:
-        encoded = tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return (array("I", e.ids).tobytes() for e in encoded)
+    def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=1)
@@ -147,11 +155,11 @@ def write_ids(docs: DataFrame, tokenizer: str, end: int = END_ID) -> DataFrame:
         files.create_dir(root, recursive=True)
         name, offset, rows = f"{uuid.uuid4().hex}.ids", 0, []
         with files.open_output_stream(f"{root}/{name}") as out:
-            for names, texts in _blocks(batches, shared_words(definition), end):
-                block = _block(names, texts)
+            for names, ids, sizes in _blocks(batches, shared_words(definition), end):
+                block = _block(names, ids, sizes)
                 out.write(block)
                 rows.append((TaskContext.get().partitionId(), f"{folder}/{name}", offset, len(block),
-                             sum(map(len, texts)) // 4))
+                             len(ids)))
                 offset += len(block)
         columns = list(zip(*rows)) or [()] * 5
         kinds = [pa.int32(), pa.string()] + [pa.int64()] * 3
@@ -159,37 +167,33 @@ def write_ids(docs: DataFrame, tokenizer: str, end: int = END_ID) -> DataFrame:
                                          ["part", "path", "offset", "length", "n_ids"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+                        F.coalesce("text", F.lit("")).alias("text"))
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return stored(in_order.mapInArrow(work, "part int, path string, offset long, length long, n_ids long"), "token-blocks")
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], words: Words, end: int) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """doc_ids and encoded texts for blocks of about ``BLOCK_IDS`` ids."""
-    names, texts, size = [], [], 0
+def _blocks(batches: Iterable[pa.RecordBatch], words: Words, end: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """doc_ids, ids and numbers of ids for blocks of ``BLOCK_IDS`` ids or more."""
+    parts, size = [], 0
     for batch in batches:
-        for part in portions(batch):
-            names.append(part.column("doc_id").fill_null(NO_ID).to_numpy())
-            encoded = words.encode(part.column("text").to_pylist(), end)
-            texts += encoded
-            size += sum(map(len, encoded)) // 4
+        for part in portions(batch, PORTION):
+            parts.append((part.column("doc_id").fill_null(NO_ID).to_numpy(), *words.encode(part.column("text"), end)))
+            size += len(parts[-1][1])
             if size >= BLOCK_IDS:
-                yield np.concatenate(names), texts
-                names, texts, size = [], [], 0
-    if texts:
-        yield np.concatenate(names), texts
+                yield tuple(map(np.concatenate, zip(*parts)))
+                parts, size = [], 0
+    if parts:
+        yield tuple(map(np.concatenate, zip(*parts)))
 
 
-def _block(names: np.ndarray, texts: list[bytes]) -> bytes:
-    ids = np.frombuffer(b"".join(texts), np.uint32)
+def _block(names: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> bytes:
     counts = np.bincount(ids)
     by_rank = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)].astype("<u4")
     ranks = np.zeros(len(counts), np.uint32)
     ranks[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
     control, data = pack(ranks[ids])
-    sizes = np.array([len(t) // 4 for t in texts], "<u8")
-    return b"".join([HEAD.pack(len(texts), len(by_rank), len(ids), len(data)), names.astype("<i8").tobytes(),
-                     sizes.tobytes(), by_rank.tobytes(), control, data])
+    return b"".join([HEAD.pack(len(names), len(by_rank), len(ids), len(data)), names.astype("<i8").tobytes(),
+                     sizes.astype("<i8").tobytes(), by_rank.tobytes(), control, data])
 
 
 def _read_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

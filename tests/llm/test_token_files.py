@@ -5,13 +5,15 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from retailyard.llm import token_files
 from retailyard.llm.token_files import END_ID, Words, pack, read_ids, token_places, tokenizer_path, unpack, write_ids
 
 ODD = ["", " ", "a<|endoftext|>b <|startoftext|>", "don't we'll, x's.", "étude क़ क़ क़,", "İ, Σ. İstanbul! ﬁ",
-       "a\x1cb \x1c", "a b   c", "...  ,,a. b,,c,", "1234,5 x²", "x" * 3_000, "中文，字。 \x00 😀!", "\r\n\t ", "ª º, ª.", "one, two " * 30_000]
+       "a\x1cb \x1c", "a b   c", "...  ,,a. b,,c,", "1234,5 x²", "x" * 3_000, "中文，字。 \x00 😀!", "\r\n\t ", "ª º, ª.", "one, two " * 30_000,
+       "A<|ENDOFTEXT|> B<|endoftext|> end|> it's%%% É*** e\u0301. x' y'. z'%", "\x0b\x0c!a\x0b?"]
 
 
 def test_numbers_of_every_length_come_back():
@@ -24,13 +26,13 @@ def test_numbers_of_every_length_come_back():
 
 
 def test_words_give_the_ids_of_whole_texts(monkeypatch):
-    monkeypatch.setattr(token_files, "CACHED_WORDS", 3)
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 3)
     with open(tokenizer_path(), encoding="utf-8") as file:
         words = Words(file.read())
     for texts in (ODD, ODD[::-1], ODD[3:5]):
         whole = words.tokenizer.encode_batch(texts, add_special_tokens=False)
-        got = words.encode([t.encode() for t in texts], END_ID)
-        assert [np.frombuffer(g, np.uint32).tolist() for g in got] == [e.ids + [END_ID] for e in whole]
+        ids, sizes = words.encode(pa.array(texts), END_ID)
+        assert [i.tolist() for i in np.split(ids, np.cumsum(sizes)[:-1])] == [e.ids + [END_ID] for e in whole]
 
 
 def expected(rows):
