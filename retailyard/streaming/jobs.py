@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from retailyard.functions.columns import fits_decimal, iso_week_key, line_amount, month_key
 from retailyard.model import BRANCH_TABLES, EXTRACT_SCHEMAS
+from retailyard.operators.current import keep_first
 from retailyard.operators.mart import weekly_sales
 from retailyard.plans.load import FACT_PARTITION, Warehouse, load_staged, merge_snapshot
 from retailyard.operators.quality import stage
@@ -27,6 +28,7 @@ from retailyard.session import fresh_dir, prepare
 from retailyard.sources.store import latest_version, read_table, write_version
 
 TABLE_COLUMN = "_table"
+REGISTRY = "branch_registry"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str,
@@ -86,24 +88,25 @@ def _run(query_writer, checkpoint: str):
 # --- facts ---------------------------------------------------------------------------
 
 
-def fact_sink(spark: SparkSession, root: str, registry: DataFrame):
+def fact_sink(spark: SparkSession, root: str):
     """The ``foreachBatch`` handler that keeps the warehouse current.
 
     Arrived rows are appended to the branch change log (one folder per batch
     id, so a replayed batch is not logged twice); the log's current rows are
     staged and loaded exactly as a batch load does, so a line waits, however
-    long, until its sale, customer and product are there and valid, and each
-    line is appended once (the fact load skips known uids).
+    long, until its branch is registered and its sale, customer and product are
+    there and valid, and each line is appended once (the fact load skips known
+    uids).  A branch keeps its first registration.
     """
     wh = Warehouse(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = _split(batch, BRANCH_TABLES)
-        snapshot = {}
-        for t in BRANCH_TABLES:
-            write_once(arrived[t], wh.path(f"_changes/{t}/batch={batch_id}"))
-            snapshot[t] = (spark.read.schema(EXTRACT_SCHEMAS[t]).parquet(wh.path(f"_changes/{t}"))
-                           .select(*EXTRACT_SCHEMAS[t].fieldNames()))
+        log = {}
+        for t, rows in _split(batch, (REGISTRY, *BRANCH_TABLES)).items():
+            write_once(rows, wh.path(f"_changes/{t}/batch={batch_id}"))
+            log[t] = spark.read.schema(EXTRACT_SCHEMAS[t]).parquet(wh.path(f"_changes/{t}"))
+        registry = keep_first(log[REGISTRY], ["branch_key"], ["batch", "branch_name", "database_name"]).drop("batch")
+        snapshot = {t: log[t].drop("batch") for t in BRANCH_TABLES}
         staged = stage(snapshot, writer_to(spark, wh.path(f"_staging/batch={batch_id}-{_stamp()}")))
         load_staged(wh, staged.valid, registry, _now())
 
@@ -114,12 +117,12 @@ def _stamp() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
 
 
-def run_fact_stream(spark: SparkSession, folder: str, registry: DataFrame, root: str,
+def run_fact_stream(spark: SparkSession, folder: str, root: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every branch-table file under ``folder`` into the warehouse at ``root``."""
+    """Process every file of the registry and the branch tables under ``folder`` into the warehouse at ``root``."""
     prepare(spark)
-    stream = change_stream(spark, folder, BRANCH_TABLES, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(fact_sink(spark, root, registry)),
+    stream = change_stream(spark, folder, (REGISTRY, *BRANCH_TABLES), max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(fact_sink(spark, root)),
          f"{root}/_checkpoints/facts")
     return Warehouse(spark, root).read("fact_sales")
 
@@ -127,10 +130,8 @@ def run_fact_stream(spark: SparkSession, folder: str, registry: DataFrame, root:
 def stream_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table kept current from the branch tables read as one change stream."""
     prepare(spark)
-    registry = spark.read.schema(EXTRACT_SCHEMAS["branch_registry"]).parquet(
-        f"{tables_dir}/branch_registry.parquet")
     root = fresh_dir(spark, "stream-warehouse")
-    facts = run_fact_stream(spark, tables_dir, registry, root)
+    facts = run_fact_stream(spark, tables_dir, root)
     from retailyard.operators.warehouse import FACT_COLUMNS
     return facts.select(*FACT_COLUMNS)
 
@@ -172,10 +173,8 @@ def mart_sink(spark: SparkSession, wh_root: str, mart_path: str):
 def stream_weekly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekly mart maintained from the fact stream that stream_fact_sales writes."""
     prepare(spark)
-    registry = spark.read.schema(EXTRACT_SCHEMAS["branch_registry"]).parquet(
-        f"{tables_dir}/branch_registry.parquet")
     root = fresh_dir(spark, "stream-warehouse")
-    run_fact_stream(spark, tables_dir, registry, root)
+    run_fact_stream(spark, tables_dir, root)
     mart_path = f"{root}/mart/fact_weekly_sales"
     facts = spark.readStream.schema(Warehouse(spark, root).read("fact_sales").schema) \
         .parquet(f"{root}/fact_sales")

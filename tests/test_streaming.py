@@ -18,23 +18,22 @@ AS_OF = "2026-06-01 00:00:00"
 def test_facts_wait_for_late_parents_and_load_once(spark, tmp_path):
     folder = str(tmp_path)
     root = fresh_dir(spark, "stream-test")
-    registry = handmade.frame(spark, "branch_registry",
-                              [tuple(None if v is None else str(v) for v in r)
-                               for r in handmade.REGISTRY])
     R = handmade.ROWS
     # Lines first, then sales and customers, then products and categories;
-    # the run restarts from its checkpoint after every batch.
-    batches = [{"branch_sale_item": R["branch_sale_item"]},
+    # and at last the registration of branch 2; the run restarts from its checkpoint after every batch.
+    registry = R["branch_registry"]
+    batches = [{"branch_sale_item": R["branch_sale_item"], "branch_registry": [r for r in registry if r[0] != 2]},
                {"branch_sale": R["branch_sale"], "branch_customer": R["branch_customer"]},
                {"branch_product": R["branch_product"], "branch_category": R["branch_category"],
                 "branch_product_category": R["branch_product_category"],
-                "branch_sale_item": R["branch_sale_item"][:2]}]
+                "branch_sale_item": R["branch_sale_item"][:2]},
+               {"branch_registry": registry}]
     sizes = []
     for i, batch in enumerate(batches):
         handmade.write_files(folder, i, batch)
-        facts = S.run_fact_stream(spark, folder, registry, root)
+        facts = S.run_fact_stream(spark, folder, root)
         sizes.append(0 if facts is None else facts.count())
-    assert sizes == [0, 0, 5]
+    assert sizes[:2] == [0, 0] and 0 < sizes[2] < sizes[3] == 5
     batch_root = fresh_dir(spark, "stream-batch")
     L.load_warehouse(spark, handmade.tables(spark), batch_root, AS_OF)
     cols = [c for c in FACT_COLUMNS if not c.endswith("_key") and c != "load_date"]
