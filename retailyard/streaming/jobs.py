@@ -33,17 +33,16 @@ REGISTRY = "branch_registry"
 
 def read_stream(spark: SparkSession, folder: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A branch table as a stream: each new file ``<table>.parquet`` or
-    ``<table>.<batch>.parquet`` under ``folder`` is a batch of arriving rows.
+    """A branch table as a stream: new files ``<table>.parquet`` or ``<table>.<batch>.parquet``
+    under ``folder``, or in a folder of such a name, are arriving rows.
 
     The dot after the table name keeps ``branch_sale`` from matching
     ``branch_sale_item`` files.
     """
-    reader = (spark.readStream.schema(EXTRACT_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}.*parquet"))
+    reader = spark.readStream.schema(EXTRACT_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}.*parquet")
 
 
 def change_stream(spark: SparkSession, folder: str, tables: tuple[str, ...],

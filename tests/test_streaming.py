@@ -73,3 +73,8 @@ def test_quality_stream_counts_each_line_once(spark, tmp_path):
            for r in S.stream_quality_violations(spark, folder).collect()}
     assert got == {("range", "quantity"): 1, ("range", "unit_price"): 1}
     assert F is not None
+
+
+def test_snapshot_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    folder = handmade.write(spark, handmade.tables(spark), str(tmp_path))
+    assert S.stream_branch_snapshot(spark, folder).count() == len(handmade.CUSTOMERS)
