@@ -78,3 +78,8 @@ def test_quality_stream_counts_each_line_once(spark, tmp_path):
 def test_snapshot_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
     folder = handmade.write(spark, handmade.tables(spark), str(tmp_path))
     assert S.stream_branch_snapshot(spark, folder).count() == len(handmade.CUSTOMERS)
+
+
+def test_fact_stream_reads_tables_stored_as_folders(spark, tmp_path):
+    folder = handmade.write(spark, handmade.tables(spark), str(tmp_path))
+    assert S.stream_fact_sales(spark, folder).count() == len(handmade.LINES)
