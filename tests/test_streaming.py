@@ -83,3 +83,10 @@ def test_snapshot_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
 def test_fact_stream_reads_tables_stored_as_folders(spark, tmp_path):
     folder = handmade.write(spark, handmade.tables(spark), str(tmp_path))
     assert S.stream_fact_sales(spark, folder).count() == len(handmade.LINES)
+
+
+def test_quality_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    # Made up for the test: a line without a quantity sold.
+    bad = (7, 1, 1, 1, 0, "1.00", None, "li-bad", "2025-01-05 00:00:00")
+    folder = handmade.write(spark, handmade.tables(spark, {"branch_sale_item": [bad]}), str(tmp_path))
+    assert [tuple(r) for r in S.stream_quality_violations(spark, folder).collect()] == [("range", "quantity", 1)]
