@@ -90,3 +90,9 @@ def test_quality_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
     bad = (7, 1, 1, 1, 0, "1.00", None, "li-bad", "2025-01-05 00:00:00")
     folder = handmade.write(spark, handmade.tables(spark, {"branch_sale_item": [bad]}), str(tmp_path))
     assert [tuple(r) for r in S.stream_quality_violations(spark, folder).collect()] == [("range", "quantity", 1)]
+
+
+def test_mart_stream_reads_tables_stored_as_folders(spark, tmp_path):
+    folder = handmade.write(spark, handmade.tables(spark), str(tmp_path))
+    weeks = S.stream_weekly_sales(spark, folder)
+    assert weeks.agg(F.sum("total_quantity")).first()[0] == sum(line[4] for line in handmade.LINES)
