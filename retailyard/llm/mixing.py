@@ -7,9 +7,9 @@ tokens of every domain meet its target.  The rates solve a nonnegative least
 squares problem by projected gradient steps; a step needs only one total for
 each domain from the whole table.
 
-Thinning a corpus is another matter, as no document can be used twice.  There
-the wanted domain sets the total and the others have upper bounds, so a scarce
-unwanted domain doesn't shrink the corpus.
+Thinning a corpus solves the same problem with rates up to 1, as no document can
+be used twice.  There the wanted domain sets the total and the others have upper
+bounds, so a scarce unwanted domain doesn't shrink the corpus.
 """
 
 from __future__ import annotations
@@ -68,6 +68,31 @@ def posteriors(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS)
         F.coalesce(F.get(shares, F.lit(i)), F.lit(0.0)) for i in range(len(TARGETS))]).alias("domains"))
 
 
+def solve_rates(members: DataFrame, share: list[Column], want: list[float], scale: list[float], used: list[int],
+                most: float | None = None) -> DataFrame:
+    """Add ``rate``: least squares rates from 0 to ``most``, such that the tokens of each ``share`` come near ``want``.
+
+    Errors count in units of ``scale``, at least each share's sum of squares
+    weighted by tokens, so that steps don't overshoot.  They end when all
+    ``used`` shares meet their totals, or after ``MOST_STEPS``.
+    """
+    parts = range(len(want))
+    rows = members.withColumn("rate", F.lit(1.0))
+    rate = F.col("rate")
+    for step in range(MOST_STEPS):
+        have = rows.agg(*[F.coalesce(F.sum(F.col("tokens") * s * rate), F.lit(0.0)) for s in share]).first()
+        if all(abs(have[i] - want[i]) <= TOLERANCE * want[i] for i in used):
+            break
+        # Half steps can't overshoot two domains at once.
+        push = [(have[i] - want[i]) / scale[i] * 0.6 if scale[i] else 0.0 for i in parts]
+        rate = F.greatest(F.lit(0.0), rate - sum((s * F.lit(p) for s, p in zip(share, push)), F.lit(0.0)))
+        if most is not None:
+            rate = F.least(F.lit(most), rate)
+        if step % STEPS_PER_TABLE == STEPS_PER_TABLE - 1:
+            rows, rate = stored(rows.withColumn("rate", rate), "mixing-rates"), F.col("rate")
+    return rows.withColumn("rate", F.when(F.col("tokens") > 0, rate).otherwise(1.0))
+
+
 def fit_rates(members: DataFrame, targets: list[float], surplus: float = SURPLUS) -> DataFrame:
     """Add ``rate`` to rows with ``tokens`` and ``domains``, starting from every document once.
 
@@ -83,18 +108,7 @@ def fit_rates(members: DataFrame, targets: list[float], surplus: float = SURPLUS
     used = [i for i in parts if there[i] > 0 and targets[i] > 0]
     total = surplus * min((there[i] / targets[i] for i in used), default=0)
     want = [total * t for t in targets]
-    rows = members.withColumn("rate", F.lit(1.0))
-    rate = F.col("rate")
-    for step in range(MOST_STEPS):
-        have = rows.agg(*[F.coalesce(F.sum(F.col("tokens") * s * rate), F.lit(0.0)) for s in share]).first()
-        if all(abs(have[i] - want[i]) <= TOLERANCE * want[i] for i in used):
-            break
-        # Each domain's error in units of its own curvature; half steps can't overshoot two domains at once.
-        push = [(have[i] - want[i]) / curve[i] * 0.6 if curve[i] else 0.0 for i in parts]
-        rate = F.greatest(F.lit(0.0), rate - sum((s * F.lit(p) for s, p in zip(share, push)), F.lit(0.0)))
-        if step % STEPS_PER_TABLE == STEPS_PER_TABLE - 1:
-            rows, rate = stored(rows.withColumn("rate", rate), "mixing-rates"), F.col("rate")
-    return rows.withColumn("rate", F.when(F.col("tokens") > 0, rate).otherwise(1.0))
+    return solve_rates(members, share, want, curve, used)
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -117,29 +131,23 @@ def thinning_rates(members: DataFrame, bounds: dict[str, float] = BOUNDS) -> Dat
     """Add ``rate``, the chance of a document to stay, to rows with ``tokens`` and ``domains``.
 
     The total is what the targets allow if every document of the first domain
-    stays.  Where another domain is expected to have more tokens than its
-    bound, as many tokens as are too many go, from the documents most likely
-    to belong to it.  Nothing goes if the first domain has no tokens.
+    stays.  The rates are solved as in :func:`fit_rates`, but up to 1: all
+    documents together should have the tokens of the first domain and what the
+    bounds leave of the others, and each domain above its bound should meet it.
+    Errors are relative to what a domain has now, so faint posteriors that all
+    documents share cost few of them.  Nothing goes if the first domain has no tokens.
     """
     names = list(TARGETS)
-    rate = F.lit(1.0)
-    for name, bound in bounds.items():
-        share = F.get("domains", F.lit(names.index(name)))
-        # Steps of 2% down to a billionth: about a thousand levels.
-        level = F.round(F.log(F.greatest(share, F.lit(1e-9))) * 50).cast("int")
-        levels = members.where("tokens > 0").groupBy(level.alias("level")).agg(
-            F.sum(F.col("tokens") * rate).alias("tokens"), F.sum(F.col("tokens") * rate * share).alias("expected"),
-            F.sum(F.col("tokens") * F.get("domains", F.lit(0))).alias("wanted")).orderBy(F.desc("level")).collect()
-        wanted = sum(r.wanted for r in levels)
-        excess = sum(r.expected for r in levels) - bound * wanted / TARGETS[names[0]]
-        if wanted == 0 or excess <= 0:
-            continue
-        for r in levels:
-            if r.tokens > excess:
-                rate = F.when(level > r.level, 0.0).when(level == r.level, rate * (1 - excess / r.tokens)).otherwise(rate)
-                break
-            excess -= r.tokens
-    return members.withColumn("rate", F.when(F.col("tokens") > 0, rate).otherwise(1.0))
+    share = [F.get("domains", F.lit(i)) for i in range(len(names))]
+    *there, tokens = members.agg(*[F.coalesce(F.sum(F.col("tokens") * s), F.lit(0.0)) for s in share],
+                                 F.coalesce(F.sum("tokens"), F.lit(0)).cast("double")).first()
+    total = there[0] / TARGETS[names[0]]
+    left = [min(t, bounds[name] * total) if name in bounds else t for name, t in zip(names, there)]
+    above = [i for i in range(len(names)) if left[i] < there[i]]
+    if there[0] == 0 or not above:
+        return members.withColumn("rate", F.lit(1.0))
+    return solve_rates(members, [F.lit(1.0), *[share[i] for i in above]], [sum(left), *[left[i] for i in above]],
+                       [tokens, *[there[i] for i in above]], list(range(len(above) + 1)), most=1.0)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from retailyard.llm.mixing import TARGETS, document_rates, fit_rates, mix, mixing_rates
+from retailyard.llm.mixing import TARGETS, document_rates, fit_rates, mix, mixing_rates, thinning_rates
 
 
 @pytest.mark.parametrize("crisp", [True, False])
@@ -58,3 +58,13 @@ def test_thinning_drops_scarce_toxic_documents_and_keeps_clean_ones(spark, tmp_p
     kept = {r.doc_id for r in mix(spark, docs, str(tmp_path)).select("doc_id").collect()}
     assert sum(i < toxic for i in kept) <= 0.2 * toxic
     assert sum(i >= toxic for i in kept) >= 0.99 * (5_000 - toxic)
+
+
+def test_thinning_solves_for_the_bounds(spark):
+    rows = [(i, 100, [0.2, 0.0, 0.8] if i < 10 else [1.0, 0.0, 0.0]) for i in range(1_000)]
+    members = spark.createDataFrame(rows, "doc_id long, tokens long, domains array<double>")
+    got = thinning_rates(members).collect()
+    assert max(r.rate for r in got if r.doc_id < 10) < 0.05
+    assert min(r.rate for r in got if r.doc_id >= 10) > 0.999
+    faint = spark.createDataFrame([(i, 100, [0.999, 0.0, 0.001]) for i in range(100)], members.schema)
+    assert min(r.rate for r in thinning_rates(faint).collect()) > 0.99
