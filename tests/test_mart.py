@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from retailyard.operators.mart import weekly_category_sales
+from retailyard.operators.mart import customer_weekly_sales, weekly_category_sales
 
 
 def facts(spark):
@@ -23,3 +23,10 @@ def test_categories_count_each_sale_once_without_moving_uids(spark):
     assert sorted(got.select("category_uid", "total_quantity", "total_revenue", "sales_count").collect()) == [
         ("c7", 20, Decimal(40), 10), ("c8", 10, Decimal(20), 10)]
     assert "sale_uid" not in plan(got)
+
+
+def test_customers_count_each_sale_once_without_moving_uids(spark):
+    names = spark.range(5).selectExpr("id as customer_key", "concat('c', id) as customer_uid")
+    got = customer_weekly_sales(facts(spark), names)
+    assert sorted(got.select("customer_uid", "total_quantity", "sales_count").collect()) == [(f"c{n}", 4, 2) for n in range(5)]
+    assert "sale_uid" not in plan(got)
