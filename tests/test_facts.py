@@ -3,6 +3,7 @@
 from datetime import datetime
 from decimal import Decimal
 
+from retailyard.functions.columns import full_uids, short_uids
 from retailyard.model import EXTRACT_SCHEMAS
 from retailyard.operators.warehouse import load_fact_sales
 from retailyard.plans.stage import writer_to
@@ -26,3 +27,11 @@ def test_lines_numbered_before_their_joins_give_the_same_facts(spark, tmp_path):
     got = load_fact_sales(*args, keep=stored.keep)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, load_fact_sales(*args).collect()))
     assert got.count() == 38
+
+
+def test_short_uids_keep_every_text(spark):
+    uid = "e04341e0-a6a6-45d1-baec-e69e17a7caee"
+    texts = [uid, uid.upper(), uid + "\n", uid.replace("-", ""), "c1", "", None]
+    short = short_uids(spark.createDataFrame(list(enumerate(texts)), "n int, uid string"), "uid")
+    assert [r.n for r in short.where("octet_length(_short_uid) = 16 and uid is null").collect()] == [0]
+    assert [r.uid for r in full_uids(short, "uid").orderBy("n").collect()] == texts
