@@ -3,6 +3,8 @@
 from decimal import Decimal
 
 from retailyard.operators.mart import customer_weekly_sales, weekly_category_sales
+from retailyard.operators.reports import branch_week_revenue
+from retailyard.plans.stage import writer_to
 
 
 def facts(spark):
@@ -30,3 +32,11 @@ def test_customers_count_each_sale_once_without_moving_uids(spark):
     got = customer_weekly_sales(facts(spark), names)
     assert sorted(got.select("customer_uid", "total_quantity", "sales_count").collect()) == [(f"c{n}", 4, 2) for n in range(5)]
     assert "sale_uid" not in plan(got)
+
+
+def test_revenue_counts_a_shared_line_in_the_lowest_branch(spark, tmp_path):
+    lines = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "a"), (2, 2, "c")], "branch_key long, id long, sale_item_uid string") \
+        .selectExpr("*", "1L as sale_id", "3 as quantity", "cast(2 as decimal(18,2)) as unit_price")
+    sales = spark.range(1, 3).selectExpr("id as branch_key", "1L as id", "timestamp'2025-01-01' as sale_date", "timestamp'2025-01-01' as modified_date")
+    got = branch_week_revenue(lines, sales, writer_to(spark, f"{tmp_path}/lists").keep)
+    assert sorted(got.collect()) == [(1, 202501, Decimal(12)), (2, 202501, Decimal(6))]
