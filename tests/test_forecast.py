@@ -54,3 +54,9 @@ def test_every_pair_has_every_week(spark):
     pairs = jobs.weekly_category_sales(spark, SMALL).where("week_key < 202540").select("branch_key", "category_uid").distinct()
     assert rows.count() == rows.select("week_key", "branch_key", "category_uid").distinct().count() == 13 * pairs.count()
     assert rows.where("expected_quantity is null or expected_quantity < 0 or week_key not between 202540 and 202552").count() == 0
+
+
+def test_only_quantities_are_summed_up(spark):
+    """Telling all sales apart takes a task far more memory than their totals."""
+    weekly = spark.read.parquet(f"{jobs._forecast(spark, SMALL)}/weekly")
+    assert weekly.columns == ["week_key", "branch_key", "category_uid", "category_name", "total_quantity"]
